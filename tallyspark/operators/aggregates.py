@@ -256,7 +256,7 @@ def preview(df: DataFrame, cols: list[str], n: int = 5, order_by: list[str] | No
     return df.orderBy(*(order_by or cols)).select(*cols).limit(n)
 
 
-def _long_matrix(df: DataFrame, row: str, col: str, cell: DataFrame, value: str, fill) -> DataFrame:
+def long_matrix(df: DataFrame, row: str, col: str, cell: DataFrame, value: str, fill) -> DataFrame:
     """Every (row, col) pair of values occurring anywhere, with the cell value or ``fill``.
 
     Built with ``pivot`` over the small set of column labels and unpivoted back.
@@ -275,13 +275,13 @@ def _long_matrix(df: DataFrame, row: str, col: str, cell: DataFrame, value: str,
 def region_category_pivot(df: DataFrame) -> DataFrame:
     """Summed net sales for every region and category pair; null where no row has both."""
     cell = df.groupBy("region", "category").agg(money_sum("net_sales").alias("total_sales"))
-    return _long_matrix(df, "region", "category", cell, "total_sales", None).orderBy("region", "category")
+    return long_matrix(df, "region", "category", cell, "total_sales", None).orderBy("region", "category")
 
 
 def region_category_crosstab(df: DataFrame) -> DataFrame:
     """Row counts for every region and category pair; 0 where no row has both."""
     cell = df.groupBy("region", "category").agg(F.count(F.lit(1)).alias("rows"))
-    return _long_matrix(df, "region", "category", cell, "rows", 0).orderBy("region", "category")
+    return long_matrix(df, "region", "category", cell, "rows", 0).orderBy("region", "category")
 
 
 def filter_values(df: DataFrame, dims: tuple[str, ...] = ("region", "category")) -> DataFrame:
