@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import collections
 import datetime as dt
 import math
 import os
@@ -22,46 +21,55 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(x, places: int):
-    if x is None:
-        return None
-    if isinstance(x, bool):
+def _norm(x):
+    if x is None or isinstance(x, bool):
         return x
     if isinstance(x, Decimal):
         return ("d", x.normalize())
     if isinstance(x, float):
-        if math.isnan(x):
-            return "nan"
-        if x == 0:
-            return 0.0
-        mag = math.floor(math.log10(abs(x)))
-        return round(x, places - 1 - mag)
+        return "nan" if math.isnan(x) else x
     if isinstance(x, int):
         return ("d", Decimal(x).normalize())
     if isinstance(x, (list, tuple)):
-        return tuple(_norm(v, places) for v in x)
+        return tuple(_norm(v) for v in x)
     if isinstance(x, dt.datetime):
         return x.replace(tzinfo=None)
     return x
 
 
+def _coarse(x):
+    """Sort key that ignores the last digits of floats."""
+    if isinstance(x, float):
+        return ("f", float(f"{x:.5g}"))
+    if isinstance(x, tuple) and x and x[0] != "d":
+        return tuple(_coarse(v) for v in x)
+    return ("v", repr(x))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple) and a and a[0] != "d":
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
 def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], places: int = 9,
                      ordered: bool = False) -> None:
-    """Equal as multisets (or lists), comparing floats to ``places`` significant digits."""
-    a = [tuple(_norm(v, places) for v in r) for r in spark_rows]
-    b = [tuple(_norm(v, places) for v in r) for r in duck_rows]
-    if ordered:
-        assert a == b
-        return
-    ca, cb = collections.Counter(map(repr, a)), collections.Counter(map(repr, b))
-    only_spark, only_duck = ca - cb, cb - ca
-    assert not only_spark and not only_duck, (
-        f"{len(a)} spark rows vs {len(b)} reference rows; only in spark: "
-        f"{list(only_spark)[:3]}; only in reference: {list(only_duck)[:3]}")
+    """Equal as multisets (or lists); floats agree to a relative ``10**-places``."""
+    rel = 10.0 ** -places
+    a = [tuple(_norm(v) for v in r) for r in spark_rows]
+    b = [tuple(_norm(v) for v in r) for r in duck_rows]
+    assert len(a) == len(b), f"{len(a)} spark rows vs {len(b)} reference rows"
+    if not ordered:
+        a = sorted(a, key=lambda r: tuple(map(_coarse, r)))
+        b = sorted(b, key=lambda r: tuple(map(_coarse, r)))
+    bad = [(x, y) for x, y in zip(a, b) if not (len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y)))]
+    assert not bad, f"{len(bad)} of {len(a)} rows differ; first: spark {bad[0][0]} vs reference {bad[0][1]}"
 
 
 def check_query(spark, query, sql: str, source_dir: str, places: int = 9, ordered: bool = False):
