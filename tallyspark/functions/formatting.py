@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +25,13 @@ def format_inr(amount: Column | str) -> Column:
 
     ``99999`` -> ``₹99,999``; ``100000`` -> ``₹1.00L``; ``-25000000`` -> ``₹-2.50Cr``.
     """
-    a = (F.col(amount) if isinstance(amount, str) else amount).cast("decimal(38,6)")
+    a = (F.col(amount) if isinstance(amount, str) else amount).cast("decimal(24,2)")
     mag = F.abs(a)
-    crores = F.format_string("%.2f", F.round(a / F.lit(10_000_000), 2))
-    lakhs = F.format_string("%.2f", F.round(a / F.lit(100_000), 2))
-    whole = F.round(a, 0).cast("decimal(38,0)")
+    # Multiplying by exact decimal powers of ten keeps every digit, so the
+    # two-place rounding below is exact.
+    crores = F.round(a * F.lit(Decimal("0.0000001")), 2).cast("decimal(24,2)").cast("string")
+    lakhs = F.round(a * F.lit(Decimal("0.00001")), 2).cast("decimal(24,2)").cast("string")
+    whole = F.round(a, 0).cast("decimal(24,0)")
     digits = F.abs(whole).cast("string")
     sign = F.when(whole < 0, F.lit("-")).otherwise(F.lit(""))
     rupees = F.concat(sign, _indian_grouping(digits))

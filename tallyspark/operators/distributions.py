@@ -62,7 +62,7 @@ def edge_histogram(df: DataFrame, col: str, edges: list[int]) -> DataFrame:
                 .orderBy("bin_start"))
 
 
-def gaussian_kde(df: DataFrame, col: str, grid: int = 200, hist_bins: int = 40) -> DataFrame:
+def gaussian_kde(df: DataFrame, col: str, grid: int = 200, hist_bins: int = 40, cut: float = 0.0) -> DataFrame:
     """Gaussian kernel density on ``grid`` points from min to max (Scott's bandwidth).
 
     ``h = s * n^(-1/5)`` with ``s`` the sample standard deviation.  Values are
@@ -70,6 +70,7 @@ def gaussian_kde(df: DataFrame, col: str, grid: int = 200, hist_bins: int = 40)
     then each distinct value contributes to every grid point through a
     generated index — no join; the partial aggregation leaves one row per
     grid point and task.  ``scaled`` overlays a ``hist_bins`` histogram.
+    ``cut`` extends the grid by ``cut * h`` beyond the data on each side.
     """
     stats = df.agg(F.count(col).alias("n"), F.stddev_samp(F.col(col).cast("double")).alias("s"),
                    F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi")).first()
@@ -79,9 +80,10 @@ def gaussian_kde(df: DataFrame, col: str, grid: int = 200, hist_bins: int = 40)
     if not n:
         return spark.createDataFrame([], schema)
     h = (s or 0.0) * n ** (-0.2) if s is not None else 0.0
-    step = (hi - lo) / (grid - 1) if grid > 1 else 0.0
+    g_lo, g_hi = lo - cut * h, hi + cut * h
+    step = (g_hi - g_lo) / (grid - 1) if grid > 1 else 0.0
     values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("xi")).count()
-    x = F.lit(lo) + F.col("grid_index") * F.lit(step)
+    x = F.lit(g_lo) + F.col("grid_index") * F.lit(step)
     if h > 0:
         contrib = F.col("count") * F.exp(-F.pow(x - F.col("xi"), 2) / F.lit(2 * h * h))
         dens = (values.select("xi", "count", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))

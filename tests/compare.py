@@ -40,7 +40,7 @@ def _norm(x):
 def _coarse(x):
     """Sort key that ignores the last digits of floats."""
     if isinstance(x, float):
-        return ("f", float(f"{x:.5g}"))
+        return ("f", float(f"{x:.7g}"))
     if isinstance(x, tuple) and x and x[0] != "d":
         return tuple(_coarse(v) for v in x)
     return ("v", repr(x))
@@ -65,6 +65,8 @@ def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], places: in
     a = [tuple(_norm(v) for v in r) for r in spark_rows]
     b = [tuple(_norm(v) for v in r) for r in duck_rows]
     assert len(a) == len(b), f"{len(a)} spark rows vs {len(b)} reference rows"
+    if not ordered and sorted(map(repr, a)) == sorted(map(repr, b)):
+        return
     if not ordered:
         a = sorted(a, key=lambda r: tuple(map(_coarse, r)))
         b = sorted(b, key=lambda r: tuple(map(_coarse, r)))

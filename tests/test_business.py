@@ -60,3 +60,4 @@ def test_order_preview(spark, sf_small):
     rows = b.order_preview(spark, sf_small).collect()
     assert len(rows) == 5
     assert [c for c in rows[0].asDict()] == ["order_id", "category", "net_sales"]
+
