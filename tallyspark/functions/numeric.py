@@ -32,3 +32,16 @@ def round_half_up(col: Column | str, places: int) -> Column:
     """Round half up; exact for decimal input, on the decimal expansion for doubles."""
     c = F.col(col) if isinstance(col, str) else col
     return F.round(c, places)
+
+
+def order_financials(price: Column | str, quantity: Column | str, discount_pct: Column | str,
+                     margin: Column | str) -> dict[str, Column]:
+    """Order amounts from price, quantity, discount percent and margin, each rounded to 2 places:
+    ``gross = price * qty``, ``discount = gross * pct / 100``, ``net = gross - discount``,
+    ``profit = net * margin``."""
+    col = (lambda c: F.col(c) if isinstance(c, str) else c)
+    gross = F.round(col(price) * col(quantity), 2)
+    discount = F.round(gross * col(discount_pct) / 100, 2)
+    net = gross - discount
+    profit = F.round(net * col(margin), 2)
+    return {"gross_sales": gross, "discount_amount": discount, "net_sales": net, "profit": profit}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import order_month, order_year, parse_iso_date, weekday_name
 from tallyspark.functions.text import normalize_label
-from tallyspark.operators.joins import join_small
+from tallyspark.operators.joins import BROADCAST_ROW_LIMIT, bounded_row_count, join_small
 from tallyspark.operators.quantiles import exact_quantiles, quantile_scalars
 from tallyspark.schema import CAPPED_MONEY, CLEAN_COLUMNS, FILLED_PRICE
 
@@ -32,6 +32,24 @@ def normalize_orders(raw: DataFrame, category: str = "category", date: str = "or
     return raw.withColumns({category: normalize_label(category), date: parse_iso_date(date)})
 
 
+def normalize_orders_by_lookup(raw: DataFrame, category: str = "category", date: str = "order_date") -> DataFrame:
+    """The same result as :func:`normalize_orders`, computing each rule once per distinct text.
+
+    Category spellings and date texts repeat across millions of rows, so the
+    text rules run over their distinct values only, and the (size-checked,
+    broadcast) lookups are joined back with ``<=>`` so null texts map too.
+    """
+    cats = raw.select(F.col(category).alias("_raw_cat")).distinct().withColumn("_cat", normalize_label("_raw_cat"))
+    dates = raw.select(F.col(date).alias("_raw_date")).distinct().withColumn("_date", parse_iso_date("_raw_date"))
+    out = raw
+    for table, key, value, col in ((cats, "_raw_cat", "_cat", category), (dates, "_raw_date", "_date", date)):
+        small = bounded_row_count(table, BROADCAST_ROW_LIMIT) <= BROADCAST_ROW_LIMIT
+        joined = F.broadcast(table) if small else table
+        out = out.join(joined, out[col].eqNullSafe(joined[key]), "left").drop(key)
+        out = out.withColumn(col, F.col(value)).drop(value)
+    return out.select(*raw.columns)
+
+
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """Keep one row of every group of rows equal in all columns (nulls compare equal)."""
     return df.dropDuplicates()

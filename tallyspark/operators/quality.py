@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import order_month, order_year, parse_iso_date, weekday_name
 from tallyspark.functions.text import normalize_label
+from tallyspark.functions.numeric import money_sum
 from tallyspark.operators.joins import join_small
+from tallyspark.operators.quantiles import interpolate, order_statistics
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -153,3 +155,40 @@ def enrich_orders(clean: DataFrame, profiles: DataFrame, catalog: DataFrame) ->
     in_band = (F.col("unit_price") >= F.col("price_low")) & (F.col("unit_price") <= F.col("price_high"))
     return out.select("order_id", "batch_id", "customer_id", "signup_date", "home_city", "product_name",
                       "price_low", "price_high", in_band.alias("price_in_band"))
+
+
+def batch_freshness(raw: DataFrame) -> DataFrame:
+    """Per export batch: how many days old its dated order rows are when exported.
+
+    Lag = export day minus order day; the median is exact (linear
+    interpolation), computed per batch without gathering a batch into one task.
+    """
+    lagged = raw.select("batch_id", "exported_at",
+                        F.datediff(F.to_date("exported_at"), parse_iso_date("order_date")).alias("lag"))
+    basic = lagged.groupBy("batch_id").agg(
+        F.max("exported_at").alias("exported_at"), F.count(F.lit(1)).alias("rows"),
+        F.count("lag").alias("dated_rows"), F.min("lag").alias("min_lag_days"), F.max("lag").alias("max_lag_days"))
+    med = order_statistics(lagged, "lag", [0.5], by=["batch_id"]).select("batch_id", interpolate().alias("median_lag_days"))
+    return (basic.join(med, "batch_id", "left")
+                 .select("batch_id", "exported_at", "rows", "dated_rows", "min_lag_days", "median_lag_days",
+                         "max_lag_days")
+                 .orderBy("batch_id"))
+
+
+def signup_cohorts(clean: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per signup month: accounts opened, accounts with orders, their rows and spend,
+    and rows dated before the account's signup day."""
+    prof = profiles.select("customer_id", "signup_date",
+                           F.date_format("signup_date", "yyyy-MM").alias("signup_month"))
+    accounts = prof.groupBy("signup_month").agg(F.count(F.lit(1)).alias("accounts"))
+    joined = clean.select("customer_id", "order_date", "net_sales").join(prof, "customer_id", "inner")
+    activity = joined.groupBy("signup_month").agg(
+        F.count_distinct("customer_id").alias("active_customers"), F.count(F.lit(1)).alias("orders"),
+        money_sum("net_sales").alias("total_sales"),
+        F.count_if(F.col("order_date") < F.col("signup_date")).alias("orders_before_signup"))
+    return (accounts.join(activity, "signup_month", "left")
+                    .select("signup_month", "accounts", F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
+                            F.coalesce("orders", F.lit(0)).alias("orders"),
+                            F.coalesce("total_sales", F.lit(0).cast("decimal(22,2)")).alias("total_sales"),
+                            F.coalesce("orders_before_signup", F.lit(0)).alias("orders_before_signup"))
+                    .orderBy("signup_month"))

@@ -381,3 +381,9 @@ SELECT cat.category AS top_category, CAST(cat.s * 100 / overall.s AS DOUBLE) AS
        mon.order_month AS best_month, CAST(mon.s AS DECIMAL(22,2)) AS best_month_sales,
        overall.avg_discount, overall.outlier_count
 FROM cat, reg, mon, overall""")
+
+
+def run_sql(spark: SparkSession, source_dir: str, statement: str) -> DataFrame:
+    """Run a SQL statement over the clean rows registered as ``sales``."""
+    replace_catalog_table(clean_orders(spark, source_dir), "sales")
+    return spark.sql(statement)

@@ -24,7 +24,7 @@ from tallyspark.operators.cleaning import (
     cleaning_statistics,
     drop_exact_duplicates,
     fill_and_derive,
-    normalize_orders,
+    normalize_orders_by_lookup,
     outside_fences,
 )
 from tallyspark.session import new_work_dir
@@ -78,7 +78,7 @@ def run_cleaning(spark: SparkSession, source_dir: str, output_path: str | None =
     log.info("cleaning: %d rows in, %d columns", rows_in, len(raw.columns))
 
     staged_path = os.path.join(work, "deduplicated")
-    write_parquet(drop_exact_duplicates(normalize_orders(raw)), staged_path)
+    write_parquet(drop_exact_duplicates(normalize_orders_by_lookup(raw)), staged_path)
     deduped = spark.read.parquet(staged_path)
     rows_out = deduped.count()
     log.info("cleaning: %d duplicate rows removed", rows_in - rows_out)

@@ -131,3 +131,38 @@ SELECT s.order_id, s.batch_id, s.customer_id, sp.signup_date, sp.home_city, s.pr
        s.unit_price >= pc.price_low AND s.unit_price <= pc.price_high AS price_in_band
 FROM clean_sales s LEFT JOIN shopper_profile sp ON s.customer_id = sp.customer_id
 LEFT JOIN product_catalog pc ON s.product_name = pc.product_name""")
+
+
+def export_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export batch: minimum, median and maximum age in days of its dated order rows."""
+    return quality.batch_freshness(raw_orders(spark, source_dir))
+
+
+EXPORT_FRESHNESS_SQL = """
+WITH lagged AS (
+    SELECT batch_id, exported_at,
+           CAST(exported_at AS DATE) - CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+               THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS lag
+    FROM order_export)
+SELECT batch_id, max(exported_at) AS exported_at, count(*) AS rows, count(lag) AS dated_rows,
+       min(lag) AS min_lag_days, quantile_cont(lag, 0.5) AS median_lag_days, max(lag) AS max_lag_days
+FROM lagged GROUP BY batch_id ORDER BY batch_id"""
+
+
+def customer_signup_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup month: accounts, active accounts, their rows and spend, and rows before signup."""
+    return quality.signup_cohorts(clean_orders(spark, source_dir), read_shopper_profile(spark, source_dir))
+
+
+CUSTOMER_SIGNUP_COHORTS_SQL = over_clean("""
+, prof AS (SELECT customer_id, signup_date, strftime(signup_date, '%Y-%m') AS signup_month FROM shopper_profile),
+accounts AS (SELECT signup_month, count(*) AS accounts FROM prof GROUP BY signup_month),
+activity AS (
+    SELECT p.signup_month, count(DISTINCT s.customer_id) AS active_customers, count(*) AS orders,
+           CAST(sum(s.net_sales) AS DECIMAL(22,2)) AS total_sales,
+           count(*) FILTER (WHERE s.order_date < p.signup_date) AS orders_before_signup
+    FROM clean_sales s JOIN prof p ON s.customer_id = p.customer_id GROUP BY p.signup_month)
+SELECT a.signup_month, a.accounts, coalesce(v.active_customers, 0) AS active_customers,
+       coalesce(v.orders, 0) AS orders, coalesce(v.total_sales, 0) AS total_sales,
+       coalesce(v.orders_before_signup, 0) AS orders_before_signup
+FROM accounts a LEFT JOIN activity v ON a.signup_month = v.signup_month ORDER BY 1""")

@@ -13,7 +13,6 @@ from tallyspark.operators import dashboard, sampling
 from tallyspark.operators.distributions import gaussian_kde
 from tallyspark.plans.business import report_time
 from tallyspark.plans.clean_table import clean_orders
-from tallyspark.plans.cleaning import clean_sales_orders
 from tallyspark.plans.sql import over_clean
 from tallyspark.session import new_work_dir
 from tallyspark.sources.sinks import read_report, write_json_lines, write_report
@@ -36,8 +35,12 @@ def kpi_sheets(clean: DataFrame, as_of=None) -> dict[str, DataFrame]:
 
 def weekly_kpi_report(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
     """Clean the export, save it, write every KPI sheet as its own dataset, and
-    return the category, region, month and top-product sheets in long form."""
-    clean = clean_sales_orders(spark, source_dir)
+    return the category, region, month and top-product sheets in long form.
+
+    The cleaning job runs unless this session already cleaned the same,
+    unchanged export (its written table is then reused).
+    """
+    clean = clean_orders(spark, source_dir)
     folder = report_dir or os.path.join(new_work_dir(spark, "kpi-report"), "report")
     paths = write_report(kpi_sheets(clean, report_time(spark, source_dir)), folder)
     sheets = read_report(spark, paths)

@@ -65,3 +65,11 @@ def test_merge_is_order_free_and_idempotent(spark, sf_small):
     want = sorted(map(tuple, rows_of(one_shot)), key=repr)
     for df in (forward, backward, replayed):
         assert sorted(map(tuple, rows_of(df)), key=repr) == want
+
+
+@pytest.mark.parametrize("query,sql", [(q.export_freshness, q.EXPORT_FRESHNESS_SQL),
+                                       (q.customer_signup_cohorts, q.CUSTOMER_SIGNUP_COHORTS_SQL)],
+                         ids=["export_freshness", "customer_signup_cohorts"])
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_added_queries_match_reference_sql(spark, request, folder, query, sql):
+    check_query(spark, query, sql, request.getfixturevalue(folder))
