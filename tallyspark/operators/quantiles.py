@@ -6,8 +6,9 @@ task.  Here each wanted order statistic is found in three distributed passes:
 
 1. ``percentile_approx`` brackets the wanted rank: the values at ``p - 2/acc``
    and ``p + 2/acc`` enclose it, since the sketch's rank error is below ``1/acc``.
-2. One pass counts the rows below each bracket and histograms the distinct
-   values inside it (a thin band, so the histograms are small).
+2. Every row meets its group's brackets once (as an array): it adds to the
+   counts below the brackets above it and to the histogram of any bracket
+   containing it (a thin band, so the histograms are small).
 3. A window over each small histogram turns counts into ranks and picks the
    order statistics; brackets that missed their rank are redone over the full range.
 
@@ -54,22 +55,44 @@ def _bracket_targets(base: DataFrame, by: list[str], probs: list[float], accurac
 
 
 def _pick(base: DataFrame, targets: DataFrame, by: list[str], broadcast: bool) -> DataFrame:
-    t = F.broadcast(targets) if broadcast else targets
-    joined = base.join(t, on=by, how="inner") if by else base.crossJoin(t)
-    v, lo, hi = F.col(_V), F.col("_L"), F.col("_H")
-    inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+    """Order statistics inside each bracket, joining every row to its group once.
+
+    Each group's brackets travel as one array sorted by their low ends.  A
+    row is below exactly the brackets after the first ``m`` of that array,
+    where ``m`` counts the lows at or below it, so grouping rows by ``m``
+    yields every bracket's count of rows below it.  A row is also emitted for
+    each bracket that contains it (brackets are thin, so rarely).  Windows
+    then run over the small per-bracket histograms.
+    """
     keys = by + ["_i"]
-    below = joined.groupBy(*keys).agg(F.count_if(lo.isNotNull() & (v < lo)).alias("_below"))
-    hist = joined.where(inside).groupBy(*keys, _V).agg(F.count(F.lit(1)).alias("_c"))
+    packed = (targets.groupBy(*by)
+              .agg(F.sort_array(F.collect_list(F.struct(
+                  F.col("_L").alias("lo"), F.col("_H").alias("hi"), F.col("_i").alias("i")))).alias("_br")))
+    packed = F.broadcast(packed) if broadcast else packed
+    joined = base.join(packed, on=by, how="inner") if by else base.crossJoin(packed)
+    v = F.col(_V)
+
+    lows_at_or_below = F.size(F.filter("_br", lambda b: b["lo"].isNull() | (b["lo"] <= v)))
+    below = (joined.groupBy(*by, lows_at_or_below.alias("_m"))
+                   .agg(F.count(F.lit(1)).alias("_rows"), F.first("_br").alias("_br"))
+                   .select(*by, "_rows", "_m", F.posexplode("_br").alias("_pos", "_b"))
+                   .where(F.col("_pos") >= F.col("_m"))
+                   .groupBy(*by, F.col("_b.i").alias("_i")).agg(F.sum("_rows").alias("_below")))
+
+    containing = F.filter("_br", lambda b: (b["lo"].isNull() | (b["lo"] <= v)) & (b["hi"].isNull() | (v <= b["hi"])))
+    hist = (joined.select(*by, v, F.explode(F.transform(containing, lambda b: b["i"])).alias("_i"))
+                  .groupBy(*keys, _V).agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy(*keys).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_cum", F.sum("_c").over(w))
+
     ranks = targets.select(*keys, "_k0", "_k1")
-    rank0 = F.col("_below") + F.col("_cum")
-    return (hist.join(below, keys).join(ranks, keys)
+    below_col = F.coalesce(F.col("_below"), F.lit(0))
+    rank = below_col + F.col("_cum")
+    return (hist.join(below, keys, "left").join(ranks, keys)
             .groupBy(*keys)
-            .agg(F.min(F.when(rank0 > F.col("_k0"), v)).alias("_v0"),
-                 F.min(F.when(rank0 > F.col("_k1"), v)).alias("_v1"),
-                 F.first("_below").alias("_below"),
+            .agg(F.min(F.when(rank > F.col("_k0"), v)).alias("_v0"),
+                 F.min(F.when(rank > F.col("_k1"), v)).alias("_v1"),
+                 F.first(below_col).alias("_below"),
                  F.max("_cum").alias("_inside"),
                  F.first("_k0").alias("_k0"),
                  F.first("_k1").alias("_k1")))

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators import distributions as dist
 from tallyspark.operators import inference, profiling, sampling, timeseries
@@ -181,3 +182,18 @@ def test_approximations_within_bounds(spark, sf_small):
              .agg(F.count_distinct("customer_id")).collect()}
     for r in s.approx_monthly_customers(spark, sf_small).collect():
         assert abs(r["customers"] - exact[r["order_month"]]) <= 0.05 * exact[r["order_month"]]
+
+
+def test_exact_quantiles_recover_from_missed_brackets(spark, monkeypatch):
+    from tallyspark.operators import quantiles as q
+    original = q._bracket_targets
+
+    def wrong_brackets(base, by, probs, accuracy):
+        # brackets deliberately placed above every value, so each one misses its rank
+        return original(base, by, probs, accuracy).withColumn("_L", F.lit(10 ** 6)).withColumn("_H", F.lit(10 ** 7))
+
+    monkeypatch.setattr(q, "_bracket_targets", wrong_brackets)
+    values = [float(v) for v in range(1, 102)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9]).collect()}
+    assert got == {0.1: 11.0, 0.5: 51.0, 0.9: 91.0}
