@@ -135,8 +135,9 @@ def order_statistics(df: DataFrame, value: str, probs: Sequence[float], by: Sequ
         if p is None or p["_below"] > r["_k0"] or p["_below"] + p["_inside"] <= r["_k1"]:
             missed.append(r)
     if missed:
+        wide_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in targets.schema.fields])
         wide = [r.asDict() | {"_L": None, "_H": None} for r in missed]
-        redo = spark.createDataFrame([tuple(w[c] for c in targets.columns) for w in wide], targets.schema)
+        redo = spark.createDataFrame([tuple(w[c] for c in targets.columns) for w in wide], wide_schema)
         for r in _pick(base, redo, by, broadcast=True).collect():
             picked[tuple(r[k] for k in by + ["_i"])] = r
     result = []
