@@ -59,6 +59,7 @@ def south_high_value_orders(spark: SparkSession, source_dir: str, region: str =
 
 
 def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total net sales per category, largest first."""
     return agg.sales_by_category(clean_orders(spark, source_dir))
 
 
@@ -68,6 +69,7 @@ FROM clean_sales GROUP BY category ORDER BY total_sales DESC""")
 
 
 def sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total net sales per region, largest first."""
     return agg.sales_by_region(clean_orders(spark, source_dir))
 
 
@@ -77,6 +79,7 @@ FROM clean_sales GROUP BY region ORDER BY total_sales DESC""")
 
 
 def profit_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total profit per region, largest first; losses included."""
     return agg.profit_by_region(clean_orders(spark, source_dir))
 
 
@@ -86,6 +89,7 @@ FROM clean_sales GROUP BY region ORDER BY total_profit DESC""")
 
 
 def frequent_customers(spark: SparkSession, source_dir: str, more_than: int = 8, n: int = 10) -> DataFrame:
+    """Customers with more than 8 rows, the 10 with the largest spend."""
     return agg.frequent_customers(clean_orders(spark, source_dir), more_than, n)
 
 
@@ -96,6 +100,7 @@ ORDER BY total_spend DESC, customer_id LIMIT 10""")
 
 
 def orders_with_category_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every clean row next to the unrounded mean net sales of its category."""
     return agg.orders_with_category_average(clean_orders(spark, source_dir))
 
 
@@ -108,6 +113,7 @@ FROM clean_sales s JOIN category_mean m ON s.category = m.category""")
 
 
 def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The 10 customers with the largest spend, with their row counts."""
     return agg.top_customers(clean_orders(spark, source_dir), n)
 
 
@@ -117,6 +123,7 @@ FROM clean_sales GROUP BY customer_id ORDER BY total_spend DESC, customer_id LIM
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
+    """The top two products by net sales in each category, competition-ranked with ties."""
     return agg.top_products_per_category(clean_orders(spark, source_dir), k)
 
 
@@ -132,6 +139,7 @@ SELECT * FROM ranked WHERE rank_in_category <= 2 ORDER BY category, rank_in_cate
 
 
 def month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded monthly net sales, the previous present month's value and the change."""
     return agg.month_over_month(clean_orders(spark, source_dir))
 
 
@@ -146,6 +154,7 @@ FROM monthly ORDER BY order_month""")
 
 
 def top_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The n products with the largest net sales (5 by default)."""
     return agg.top_products(clean_orders(spark, source_dir), n)
 
 
@@ -155,6 +164,7 @@ FROM clean_sales GROUP BY product_name ORDER BY total_sales DESC, product_name L
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales per month present, in month order."""
     return agg.monthly_sales(clean_orders(spark, source_dir))
 
 
@@ -164,6 +174,7 @@ FROM clean_sales WHERE order_month IS NOT NULL GROUP BY order_month ORDER BY ord
 
 
 def segment_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers, net sales and average order value per customer segment."""
     return agg.segment_spend(clean_orders(spark, source_dir))
 
 
@@ -174,6 +185,7 @@ FROM clean_sales GROUP BY customer_segment ORDER BY total_sales DESC""")
 
 
 def payment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per payment method and their percent of all rows."""
     return agg.payment_share(clean_orders(spark, source_dir))
 
 
@@ -184,6 +196,7 @@ FROM clean_sales GROUP BY payment_method ORDER BY order_count DESC""")
 
 
 def discount_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean discount percent per category, filled zeros included."""
     return agg.discount_by_category(clean_orders(spark, source_dir))
 
 
@@ -193,6 +206,7 @@ FROM clean_sales GROUP BY category ORDER BY avg_discount_pct DESC""")
 
 
 def repeat_vs_one_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-time against repeat customers: how many, and their spend."""
     return agg.repeat_vs_one_time(clean_orders(spark, source_dir))
 
 
@@ -206,6 +220,7 @@ FROM per_customer GROUP BY 1 ORDER BY 1""")
 
 
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales and rows per weekday, best day first."""
     return agg.sales_by_weekday(clean_orders(spark, source_dir))
 
 
@@ -215,6 +230,7 @@ FROM clean_sales WHERE order_weekday IS NOT NULL GROUP BY order_weekday ORDER BY
 
 
 def ship_mode_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per region and ship mode."""
     return agg.ship_mode_by_region(clean_orders(spark, source_dir))
 
 
@@ -224,6 +240,7 @@ FROM clean_sales GROUP BY region, ship_mode ORDER BY region, orders DESC""")
 
 
 def above_average_orders(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The 10 largest rows whose net sales exceed the mean over all rows."""
     return agg.above_average_orders(clean_orders(spark, source_dir), n)
 
 
@@ -234,6 +251,7 @@ ORDER BY net_sales DESC, order_id, batch_id LIMIT 10""")
 
 
 def large_orders(spark: SparkSession, source_dir: str, min_net: float = 5000, n: int = 10) -> DataFrame:
+    """The 10 largest rows with net sales above 5000."""
     return agg.large_orders(clean_orders(spark, source_dir), min_net, n)
 
 
@@ -243,6 +261,7 @@ WHERE net_sales > 5000 ORDER BY net_sales DESC, order_id, batch_id LIMIT 10""")
 
 
 def category_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, net sales and average order value per category."""
     return agg.category_order_stats(clean_orders(spark, source_dir))
 
 
@@ -272,6 +291,7 @@ FROM clean_sales""")
 
 
 def kpi_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report sheet: net sales, profit and rows with an order id per category."""
     return agg.kpi_by(clean_orders(spark, source_dir), "category")
 
 
@@ -282,6 +302,7 @@ FROM clean_sales GROUP BY category ORDER BY total_sales DESC""")
 
 
 def kpi_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report sheet: net sales, profit and rows with an order id per region."""
     return agg.kpi_by(clean_orders(spark, source_dir), "region")
 
 
@@ -292,6 +313,7 @@ FROM clean_sales GROUP BY region ORDER BY total_sales DESC""")
 
 
 def kpi_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report sheet: net sales and rows per month, in month order."""
     return agg.kpi_by_month(clean_orders(spark, source_dir))
 
 
@@ -301,6 +323,7 @@ FROM clean_sales WHERE order_month IS NOT NULL GROUP BY order_month ORDER BY ord
 
 
 def region_category_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summed net sales for every region and category pair, null where none."""
     return agg.region_category_pivot(clean_orders(spark, source_dir))
 
 
@@ -316,6 +339,7 @@ ORDER BY 1, 2""")
 
 
 def region_category_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts for every region and category pair, 0 where none."""
     return agg.region_category_crosstab(clean_orders(spark, source_dir))
 
 
@@ -330,6 +354,7 @@ ORDER BY 1, 2""")
 
 
 def filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sorted distinct regions and categories offered as dashboard filters."""
     return agg.filter_values(clean_orders(spark, source_dir))
 
 
