@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import order_month, order_year, parse_iso_date, weekday_name
 from tallyspark.functions.text import normalize_label
 from tallyspark.functions.numeric import money_sum
-from tallyspark.operators.joins import join_small
+from tallyspark.operators.joins import join_small, lookup_join
 from tallyspark.operators.quantiles import interpolate, order_statistics
 
 
@@ -110,15 +110,15 @@ def conformance_problems(orders: DataFrame, catalog: DataFrame, cities: DataFram
     """Order rows that break the reference tables, one row per (order row, problem).
 
     The catalog and city tables are small and broadcast after a size check;
-    the customer table grows with the business and joins by shuffle, where
-    adaptive execution splits the bulk account's skewed partition.
+    the customer table grows with the business, so it joins by shuffle with
+    hot customers (such as the bulk reseller) salted across tasks.
     """
     cat = catalog.select("product_name", F.col("category").alias("_cat_category"), F.lit(True).alias("_known_product"))
     cit = cities.select("city", F.col("region").alias("_city_region"))
     prof = profiles.select("customer_id", F.col("customer_segment").alias("_profile_segment"),
                            F.lit(True).alias("_known_customer"))
     joined = join_small(join_small(orders, cat, "product_name", "left"), cit, "city", "left")
-    joined = joined.join(prof, "customer_id", "left")
+    joined = lookup_join(joined, prof, "customer_id", "left")
     problem = F.array_compact(F.array(
         F.when(F.col("_known_product").isNull(), F.lit("unknown_product")),
         F.when(F.col("_known_product") & (F.col("category") != F.col("_cat_category")), F.lit("category_mismatch")),
@@ -151,7 +151,7 @@ def enrich_orders(clean: DataFrame, profiles: DataFrame, catalog: DataFrame) ->
     """Attach signup date and home city by customer, and the price band by product."""
     prof = profiles.select("customer_id", "signup_date", "home_city")
     band = catalog.select("product_name", "price_low", "price_high")
-    out = join_small(clean.join(prof, "customer_id", "left"), band, "product_name", "left")
+    out = join_small(lookup_join(clean, prof, "customer_id", "left"), band, "product_name", "left")
     in_band = (F.col("unit_price") >= F.col("price_low")) & (F.col("unit_price") <= F.col("price_high"))
     return out.select("order_id", "batch_id", "customer_id", "signup_date", "home_city", "product_name",
                       "price_low", "price_high", in_band.alias("price_in_band"))
@@ -181,7 +181,7 @@ def signup_cohorts(clean: DataFrame, profiles: DataFrame) -> DataFrame:
     prof = profiles.select("customer_id", "signup_date",
                            F.date_format("signup_date", "yyyy-MM").alias("signup_month"))
     accounts = prof.groupBy("signup_month").agg(F.count(F.lit(1)).alias("accounts"))
-    joined = clean.select("customer_id", "order_date", "net_sales").join(prof, "customer_id", "inner")
+    joined = lookup_join(clean.select("customer_id", "order_date", "net_sales"), prof, "customer_id", "inner")
     activity = joined.groupBy("signup_month").agg(
         F.count_distinct("customer_id").alias("active_customers"), F.count(F.lit(1)).alias("orders"),
         money_sum("net_sales").alias("total_sales"),

@@ -73,3 +73,14 @@ def test_merge_is_order_free_and_idempotent(spark, sf_small):
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_added_queries_match_reference_sql(spark, request, folder, query, sql):
     check_query(spark, query, sql, request.getfixturevalue(folder))
+
+
+def test_salted_lookup_matches_plain_join(spark):
+    from tallyspark.operators.joins import lookup_join
+    # made-up orders where one customer holds half of all rows
+    orders = spark.createDataFrame([(f"c{0 if i % 2 else i}", i) for i in range(2000)], "customer_id string, n int")
+    dim = spark.createDataFrame([(f"c{i}", i * 10) for i in range(0, 2000, 2)], "customer_id string, v int")
+    want = sorted(map(tuple, orders.join(dim, "customer_id", "left").collect()))
+    got = sorted(map(tuple, lookup_join(orders, dim, "customer_id", "left", salt_buckets=8, row_limit=10)
+                     .select("customer_id", "n", "v").collect()))
+    assert got == want
