@@ -62,7 +62,8 @@ def edge_histogram(df: DataFrame, col: str, edges: list[int]) -> DataFrame:
                 .orderBy("bin_start"))
 
 
-def gaussian_kde(df: DataFrame, col: str, grid: int = 200, hist_bins: int = 40, cut: float = 0.0) -> DataFrame:
+def gaussian_kde(df: DataFrame, col: str, grid: int = 200, hist_bins: int = 40, cut: float = 0.0,
+                 bin_width: float | None = None) -> DataFrame:
     """Gaussian kernel density on ``grid`` points from min to max (Scott's bandwidth).
 
     ``h = s * n^(-1/5)`` with ``s`` the sample standard deviation.  Values are
@@ -71,6 +72,11 @@ def gaussian_kde(df: DataFrame, col: str, grid: int = 200, hist_bins: int = 40,
     generated index — no join; the partial aggregation leaves one row per
     grid point and task.  ``scaled`` overlays a ``hist_bins`` histogram.
     ``cut`` extends the grid by ``cut * h`` beyond the data on each side.
+
+    The work is (distinct values) x ``grid``.  For very large inputs with
+    many distinct values, ``bin_width`` rounds values to that width first
+    (each value moves by at most half a bin), bounding the distinct count by
+    the value range over the width; by default every value is used exactly.
     """
     stats = df.agg(F.count(col).alias("n"), F.stddev_samp(F.col(col).cast("double")).alias("s"),
                    F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi")).first()
@@ -82,7 +88,10 @@ def gaussian_kde(df: DataFrame, col: str, grid: int = 200, hist_bins: int = 40,
     h = (s or 0.0) * n ** (-0.2) if s is not None else 0.0
     g_lo, g_hi = lo - cut * h, hi + cut * h
     step = (g_hi - g_lo) / (grid - 1) if grid > 1 else 0.0
-    values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("xi")).count()
+    xi = F.col(col).cast("double")
+    if bin_width:
+        xi = F.round(xi / F.lit(float(bin_width))) * F.lit(float(bin_width))
+    values = df.where(F.col(col).isNotNull()).groupBy(xi.alias("xi")).count()
     x = F.lit(g_lo) + F.col("grid_index") * F.lit(step)
     if h > 0:
         contrib = F.col("count") * F.exp(-F.pow(x - F.col("xi"), 2) / F.lit(2 * h * h))

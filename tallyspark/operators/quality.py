@@ -78,13 +78,14 @@ def merge_latest(target: DataFrame, updates: DataFrame, key: str = "order_id",
 
 
 def export_batch_audit(raw: DataFrame, late_days: int = 7) -> DataFrame:
-    """Per export batch: rows, exact repeats, unreadable dates, nulls, late and re-sent rows."""
+    """Per export batch: rows, exact repeats, unreadable dates, nulls, late and re-sent rows.
+
+    Re-sends are found on (order, batch) counts, so the window over each
+    order holds at most one row per batch however often an order repeats.
+    """
     parsed = parse_iso_date("order_date")
-    first_batch = F.min("batch_id").over(Window.partitionBy("order_id"))
-    per_row = raw.select(
-        "batch_id", "exported_at", "order_date", "city", "unit_price", "discount_percent",
-        "ship_mode", "customer_rating", parsed.alias("_d"), (F.col("batch_id") > first_batch).alias("_resent"))
-    base = per_row.groupBy("batch_id").agg(
+    base = raw.select("batch_id", "exported_at", "city", "unit_price", "discount_percent", "ship_mode",
+                      "customer_rating", parsed.alias("_d")).groupBy("batch_id").agg(
         F.max("exported_at").alias("exported_at"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_d").isNull()).alias("bad_dates"),
@@ -94,14 +95,17 @@ def export_batch_audit(raw: DataFrame, late_days: int = 7) -> DataFrame:
         F.count_if(F.col("ship_mode").isNull()).alias("null_ship_mode"),
         F.count_if(F.col("customer_rating").isNull()).alias("null_rating"),
         F.count_if(F.col("_d").isNotNull()
-                   & (F.datediff(F.to_date("exported_at"), F.col("_d")) > late_days)).alias("late_rows"),
-        F.count_if(F.col("_resent")).alias("resent_rows"))
+                   & (F.datediff(F.to_date("exported_at"), F.col("_d")) > late_days)).alias("late_rows"))
+    per_order_batch = raw.groupBy("order_id", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    first_batch = F.min("batch_id").over(Window.partitionBy("order_id"))
+    resent = (per_order_batch.withColumn("_first", first_batch).where(F.col("batch_id") > F.col("_first"))
+              .groupBy("batch_id").agg(F.sum("_n").alias("resent_rows")))
     repeats = (raw.groupBy(*raw.columns).count()
                   .groupBy("batch_id").agg(F.sum(F.col("count") - 1).cast("long").alias("repeated_rows")))
-    return (base.join(repeats, "batch_id", "left")
+    return (base.join(repeats, "batch_id", "left").join(resent, "batch_id", "left")
                 .select("batch_id", "exported_at", "rows", F.coalesce("repeated_rows", F.lit(0)).alias("repeated_rows"),
                         "bad_dates", "null_city", "null_price", "null_discount", "null_ship_mode",
-                        "null_rating", "late_rows", "resent_rows")
+                        "null_rating", "late_rows", F.coalesce("resent_rows", F.lit(0)).cast("long").alias("resent_rows"))
                 .orderBy("batch_id"))
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -67,8 +66,3 @@ def read_report(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet"
         return {n: spark.read.option("header", "true").csv(p) for n, p in paths.items()}
     return {n: spark.read.parquet(p) for n, p in paths.items()}
 
-
-def dashboard_json_records(df: DataFrame) -> DataFrame:
-    """Slim JSON text records ``{m, r, c, s}`` for the dashboard, one per row."""
-    return df.select(F.to_json(F.struct(
-        F.col("m"), F.col("r"), F.col("c"), F.col("s")), {"ignoreNullFields": "false"}).alias("value"))

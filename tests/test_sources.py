@@ -28,7 +28,10 @@ def test_export_csv_reads_with_declared_schema(spark, sf_tiny, scratch):
     sinks.write_csv(raw, path)
     back = tables.read_csv(spark, path, RAW_ORDER_SCHEMA)
     assert back.schema == RAW_ORDER_SCHEMA and back.count() == raw.count()
-    assert back.exceptAll(raw).count() == 0
+    # in CSV an empty field is null, so empty texts come back as nulls
+    want = raw.select(*[F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).alias(f.name)
+                        if f.dataType.simpleString() == "string" else F.col(f.name) for f in RAW_ORDER_SCHEMA.fields])
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
 def test_json_lines_keep_nulls(spark, scratch):

@@ -197,3 +197,10 @@ def test_exact_quantiles_recover_from_missed_brackets(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = {r["p"]: r["value"] for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9]).collect()}
     assert got == {0.1: 11.0, 0.5: 51.0, 0.9: 91.0}
+
+
+def test_binned_density_is_close_to_exact(spark, sf_small):
+    clean = clean_orders(spark, sf_small)
+    exact = [r["density"] for r in dist.gaussian_kde(clean, "net_sales_capped").collect()]
+    binned = [r["density"] for r in dist.gaussian_kde(clean, "net_sales_capped", bin_width=1.0).collect()]
+    assert max(abs(a - b) for a, b in zip(exact, binned)) <= 1e-3 * max(exact)
