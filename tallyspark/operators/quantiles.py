@@ -73,11 +73,11 @@ def _pick(base: DataFrame, targets: DataFrame, by: list[str], broadcast: bool) -
     v = F.col(_V)
 
     lows_at_or_below = F.size(F.filter("_br", lambda b: b["lo"].isNull() | (b["lo"] <= v)))
-    below = (joined.groupBy(*by, lows_at_or_below.alias("_m"))
-                   .agg(F.count(F.lit(1)).alias("_rows"), F.first("_br").alias("_br"))
-                   .select(*by, "_rows", "_m", F.posexplode("_br").alias("_pos", "_b"))
-                   .where(F.col("_pos") >= F.col("_m"))
-                   .groupBy(*by, F.col("_b.i").alias("_i")).agg(F.sum("_rows").alias("_below")))
+    rows_by_m = joined.groupBy(*by, lows_at_or_below.alias("_m")).agg(F.count(F.lit(1)).alias("_rows"))
+    positions = packed.select(*by, F.posexplode("_br").alias("_pos", "_b")).select(*by, "_pos", F.col("_b.i").alias("_i"))
+    paired = rows_by_m.join(positions, on=by, how="inner") if by else rows_by_m.crossJoin(positions)
+    below = (paired.where(F.col("_pos") >= F.col("_m"))
+                   .groupBy(*by, "_i").agg(F.sum("_rows").alias("_below")))
 
     containing = F.filter("_br", lambda b: (b["lo"].isNull() | (b["lo"] <= v)) & (b["hi"].isNull() | (v <= b["hi"])))
     hist = (joined.select(*by, v, F.explode(F.transform(containing, lambda b: b["i"])).alias("_i"))
