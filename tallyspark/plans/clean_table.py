@@ -70,10 +70,14 @@ def _source_fingerprint(path: str) -> tuple:
 
 
 def run_cleaning(spark: SparkSession, source_dir: str, output_path: str | None = None,
-                 k: float = 1.5) -> CleanRun:
-    """Run the cleaning job: export in, clean sales table out (replacing ``output_path``)."""
+                 k: float = 1.5, raw: DataFrame | None = None) -> CleanRun:
+    """Run the cleaning job: export in, clean sales table out (replacing ``output_path``).
+
+    ``raw`` overrides the export read from ``source_dir`` (for example a CSV
+    export read with the declared schema).
+    """
     work = new_work_dir(spark, "clean-orders")
-    raw = read_order_export(spark, source_dir)
+    raw = raw if raw is not None else read_order_export(spark, source_dir)
     rows_in = raw.count()
     log.info("cleaning: %d rows in, %d columns", rows_in, len(raw.columns))
 

@@ -66,3 +66,14 @@ def test_order_financials(spark):
         Decimal("4828.47"), Decimal("482.85"), Decimal("4345.62"))
     assert got["profit"] == Decimal("1303.69")
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_weekly_job_from_csv_export_matches_parquet(spark, sf_tiny, scratch):
+    raw = tables.read_order_export(spark, sf_tiny)
+    csv_path = os.path.join(scratch, "export.csv")
+    sinks.write_csv(raw, csv_path)
+    from_csv = run_weekly_job(spark, "", os.path.join(scratch, "c1"), os.path.join(scratch, "r1"), csv_export=csv_path)
+    from_parquet = run_weekly_job(spark, sf_tiny, os.path.join(scratch, "c2"), os.path.join(scratch, "r2"))
+    a = spark.read.parquet(from_csv["By_Category"]).collect()
+    b = spark.read.parquet(from_parquet["By_Category"]).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
