@@ -33,9 +33,29 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select ``schema``'s columns with their declared types, failing on drift.
+
+    A zone-less timestamp column is accepted for a declared timestamp and
+    keeps its wall-clock time in the session's time zone, so calendar logic
+    on it does not depend on where the job runs.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for field in schema.fields:
+        got = actual.get(field.name)
+        if got is None:
+            raise ValueError(f"column {field.name} is missing")
+        zone_less = isinstance(field.dataType, T.TimestampType) and isinstance(got, T.TimestampNTZType)
+        if got != field.dataType and not zone_less:
+            raise ValueError(f"column {field.name} is {got.simpleString()}, expected {field.dataType.simpleString()}")
+        out.append(F.col(field.name).cast(field.dataType).alias(field.name))
+    return df.select(*out)
+
+
 def read_order_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw weekly order export, one row per exported order line."""
-    return read_parquet(spark, table_path(source_dir, "order_export"), RAW_ORDER_SCHEMA)
+    """The raw weekly order export, one row per exported order line, in the declared schema."""
+    return conform(spark.read.parquet(table_path(source_dir, "order_export")), RAW_ORDER_SCHEMA)
 
 
 def read_shopper_profile(spark: SparkSession, source_dir: str) -> DataFrame:

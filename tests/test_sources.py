@@ -77,3 +77,23 @@ def test_weekly_job_from_csv_export_matches_parquet(spark, sf_tiny, scratch):
     a = spark.read.parquet(from_csv["By_Category"]).collect()
     b = spark.read.parquet(from_parquet["By_Category"]).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_export_times_keep_wall_clock_in_any_session_zone(spark, sf_tiny):
+    utc = tables.read_order_export(spark, sf_tiny).select(F.date_format("exported_at", "yyyy-MM-dd HH:mm")).collect()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = tables.read_order_export(spark, sf_tiny).select(F.date_format("exported_at", "yyyy-MM-dd HH:mm")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == local
+
+
+def test_drifted_export_fails(spark, scratch):
+    bad = spark.createDataFrame([("x", 1.5)], "order_id string, quantity double")
+    path = os.path.join(scratch, "drifted")
+    bad.write.parquet(path)
+    import pytest
+    with pytest.raises(ValueError):
+        tables.conform(spark.read.parquet(path), RAW_ORDER_SCHEMA)
