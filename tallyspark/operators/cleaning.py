@@ -85,13 +85,15 @@ def calendar_columns(df: DataFrame, date: str = "order_date") -> DataFrame:
 # --- statistics ------------------------------------------------------------
 
 def most_common_value(df: DataFrame, col: str) -> tuple[object, int, int]:
-    """The non-null value with the most rows (smallest on ties), its count and the null count."""
-    counts = df.groupBy(col).count()
-    top = (counts.where(F.col(col).isNotNull())
-           .orderBy(F.col("count").desc(), F.col(col).asc()).limit(1).collect())
-    missing = counts.where(F.col(col).isNull()).select("count").collect()
-    return (top[0][col] if top else None, top[0]["count"] if top else 0,
-            missing[0]["count"] if missing else 0)
+    """The non-null value with the most rows (smallest on ties), its count and the null count.
+
+    One pass: value counts are aggregated, then reduced to one row.
+    """
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    best = F.min(F.when(F.col(col).isNotNull(), F.struct((-F.col("_n")).alias("neg"), F.col(col).alias("v"))))
+    row = counts.agg(best.alias("best"), F.sum(F.when(F.col(col).isNull(), F.col("_n"))).alias("missing")).first()
+    top = row["best"]
+    return (top["v"] if top else None, -top["neg"] if top else 0, row["missing"] or 0)
 
 
 def group_medians(df: DataFrame, value: str, by: str, out_type=FILLED_PRICE) -> DataFrame:
@@ -147,6 +149,9 @@ def cleaning_statistics(deduped: DataFrame, k: float = 1.5) -> tuple[CleaningSta
     """
     mode, _, _ = most_common_value(deduped, "ship_mode")
     medians = group_medians(deduped, "unit_price", "category")
+    rows = medians.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(rows) <= BROADCAST_ROW_LIMIT:
+        medians = deduped.sparkSession.createDataFrame(rows, medians.schema)
     return CleaningStats(mode, iqr_bounds(deduped, "net_sales", k)), medians
 
 
