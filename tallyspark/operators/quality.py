@@ -196,3 +196,15 @@ def signup_cohorts(clean: DataFrame, profiles: DataFrame) -> DataFrame:
                             F.coalesce("total_sales", F.lit(0).cast("decimal(22,2)")).alias("total_sales"),
                             F.coalesce("orders_before_signup", F.lit(0)).alias("orders_before_signup"))
                     .orderBy("signup_month"))
+
+
+def price_band_drift(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per month and category: priced rows with a catalog band, and how many fall outside it."""
+    band = catalog.select("product_name", "price_low", "price_high")
+    rows = (join_small(clean.where(F.col("order_month").isNotNull() & F.col("unit_price").isNotNull()),
+                       band, "product_name", "inner"))
+    outside = (F.col("unit_price") < F.col("price_low")) | (F.col("unit_price") > F.col("price_high"))
+    return (rows.groupBy("order_month", "category")
+                .agg(F.count(F.lit(1)).alias("priced_rows"), F.count_if(outside).alias("outside_band"))
+                .withColumn("outside_share", F.col("outside_band") / F.col("priced_rows"))
+                .orderBy("order_month", "category"))

@@ -166,3 +166,18 @@ SELECT a.signup_month, a.accounts, coalesce(v.active_customers, 0) AS active_cus
        coalesce(v.orders, 0) AS orders, coalesce(v.total_sales, 0) AS total_sales,
        coalesce(v.orders_before_signup, 0) AS orders_before_signup
 FROM accounts a LEFT JOIN activity v ON a.signup_month = v.signup_month ORDER BY 1""")
+
+
+def category_price_band_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and category: the share of priced rows whose unit price lies outside the catalog band."""
+    return quality.price_band_drift(clean_orders(spark, source_dir), read_product_catalog(spark, source_dir))
+
+
+CATEGORY_PRICE_BAND_DRIFT_SQL = over_clean("""
+SELECT s.order_month, s.category, count(*) AS priced_rows,
+       count(*) FILTER (WHERE s.unit_price < pc.price_low OR s.unit_price > pc.price_high) AS outside_band,
+       CAST(count(*) FILTER (WHERE s.unit_price < pc.price_low OR s.unit_price > pc.price_high) AS DOUBLE)
+           / count(*) AS outside_share
+FROM clean_sales s JOIN product_catalog pc ON s.product_name = pc.product_name
+WHERE s.order_month IS NOT NULL AND s.unit_price IS NOT NULL
+GROUP BY s.order_month, s.category ORDER BY 1, 2""")

@@ -68,8 +68,9 @@ def test_merge_is_order_free_and_idempotent(spark, sf_small):
 
 
 @pytest.mark.parametrize("query,sql", [(q.export_freshness, q.EXPORT_FRESHNESS_SQL),
-                                       (q.customer_signup_cohorts, q.CUSTOMER_SIGNUP_COHORTS_SQL)],
-                         ids=["export_freshness", "customer_signup_cohorts"])
+                                       (q.customer_signup_cohorts, q.CUSTOMER_SIGNUP_COHORTS_SQL),
+                                       (q.category_price_band_drift, q.CATEGORY_PRICE_BAND_DRIFT_SQL)],
+                         ids=["export_freshness", "customer_signup_cohorts", "category_price_band_drift"])
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_added_queries_match_reference_sql(spark, request, folder, query, sql):
     check_query(spark, query, sql, request.getfixturevalue(folder))
