@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.byte_bpe import encode_documents
 from tallyspark.llm.common import read_table
+from tallyspark.llm.decontamination import benchmark_hits
+from tallyspark.llm.language_id import identify_languages
 from tallyspark.llm.line_dedup import drop_repeated_lines
+from tallyspark.llm.near_dedup import near_duplicates
+from tallyspark.llm.pii import replace_personal_data
+from tallyspark.llm.suffix_dedup import remove_repeated_text
 from tallyspark.llm.top_k import top_k
+from tallyspark.llm.toxicity import tag_toxicity
 from tallyspark.llm.url_filter import judge_urls
 
 #: The rank file in the tokenizer folder that the environment names.
@@ -21,6 +27,12 @@ URL_RULES = [
     ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
     ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
+#: Decides the surrogates of this query; a run on real data takes a secret one.
+SURROGATE_KEY = "example key"
+#: A third of the documents is held out: no model learns from their labels.
+HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+TOXIC_FROM = 0.7
+
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: lines before, lines dropped as repeats, and the digest of what stays."""
@@ -49,3 +61,50 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc.doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"),
         F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, which, and how much of the one it holds most of."""
+    found = benchmark_hits(read_table(spark, folder, "documents").select("doc_id", "text"),
+                           read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc.doc_id", (F.size("hits") > 0).alias("contaminated"), F.col("hits.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("hits.coverage"), F.lit(0.0)).alias("coverage"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    guessed = identify_languages(docs, ~HELD_OUT)
+    return guessed.select("doc.doc_id", "guess").select(
+        "doc_id", HELD_OUT.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score",
+        "guess.languages")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document with its toxic places, learned from labels that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").filter(~HELD_OUT & F.col("toxic").isNotNull())
+    tagged = tag_toxicity(docs, docs.join(labels.select("doc_id", "toxic"), "doc_id"), TOXIC_FROM)
+    return tagged.select("doc.doc_id", "tagged").select(
+        "doc_id", HELD_OUT.alias("held_out"), "tagged.score",
+        (F.col("tagged.score") >= TOXIC_FROM).cast("int").alias("predicted"), "tagged.spans")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: size of its shingle set, its group of near-duplicates, and whether it stands for the group."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes, bytes removed as repeats, removed pieces, and the digest of what stays."""
+    removed = remove_repeated_text(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return removed.select("doc.doc_id", "removal.n_bytes", "removal.n_removed", "removal.n_spans",
+                          F.sha2("removal.kept", 256).alias("kept_sha256"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with made-up data in place of personal data, and how many entities were replaced."""
+    replaced = replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                     SURROGATE_KEY)
+    return replaced.select("doc.doc_id", "text", F.size("kinds").alias("n_entities"), "kinds")
