@@ -29,9 +29,10 @@ LENGTH = 200
 GRAM = 48
 #: Text that is hashed at once; longer texts are cut into overlapping pieces.
 PIECE = 4_000_000
-#: Suffixes in one merge, and the most that share an anchor in one merge.
+#: Suffixes in a usual merge; and the most that may share an anchor before they are split over
+#: several merges, which keeps a merge under about 100 MB.
 MERGE = 1024
-SHARED = 256
+SHARED = 20_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64((1 << 24) - 1)
 
