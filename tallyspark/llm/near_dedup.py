@@ -107,20 +107,27 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def spanning(ids: list[int], pairs: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Each id of a pair's component with the smallest id in it."""
-    parent = {}
+class Links:
+    """Pairs of ids, kept as the fewest links that connect the same ids."""
 
-    def root(x: int) -> int:
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        parent = self.parent
         while (up := parent.get(x, x)) != x:
             parent[x] = parent.get(up, up)
             x = up
         return x
 
-    for a, b in pairs:
-        a, b = root(ids[a]), root(ids[b])
-        parent[max(a, b)] = min(a, b)
-    return [(x, root(x)) for x in parent if root(x) != x]
+    def add(self, pairs: Iterator[tuple[int, int]]) -> None:
+        for a, b in pairs:
+            a, b = self.root(a), self.root(b)
+            self.parent[max(a, b)] = min(a, b)
+
+    def spanning(self) -> list[tuple[int, int]]:
+        """Each id with the smallest id that it is connected with."""
+        return [(x, self.root(x)) for x in list(self.parent) if self.root(x) != x]
 
 
 def in_blocks(rows: DataFrame, key: str, size: Column) -> DataFrame:
@@ -141,7 +148,7 @@ def in_blocks(rows: DataFrame, key: str, size: Column) -> DataFrame:
 def compare_blocks(rows: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Compare all sets in each pair of blocks; returns links that connect what ``linked`` accepts."""
 
-    def compare(own: list[int], ids: list[int], sets: list[bytes]) -> list[tuple[int, int]]:
+    def compare(own: list[int], ids: list[int], sets: list[bytes]) -> Iterator[tuple[int, int]]:
         order = sorted(range(len(ids)), key=lambda x: own[x])
         ids, sets = [ids[x] for x in order], [np.frombuffer(sets[x], np.int64) for x in order]
         first = sum(x == min(own) for x in own)
@@ -149,27 +156,29 @@ def compare_blocks(rows: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np
         common = overlaps(sets[:first], sets[start:])
         sizes = np.array([len(x) for x in sets])
         a, b = np.nonzero(linked(common, sizes[:first, None], sizes[None, start:]))
-        return spanning(ids, zip(a.tolist(), (b + start).tolist()))
+        return ((ids[x], ids[y]) for x, y in zip(a.tolist(), (b + start).tolist()))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, rows = None, ([], [], [])
+        found, group, rows = Links(), None, ([], [], [])
 
-        def finished() -> pa.RecordBatch:
-            found = compare(*rows) if len(rows[0]) > 1 else []
+        def finish() -> None:
+            if len(rows[0]) > 1:
+                found.add(compare(*rows))
             for column in rows:
                 column.clear()
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)],
-                                              names=["a", "b"])
 
         for batch in batches:
             keys = zip(*[batch.column(i).to_pylist() for i in range(3)])
             for key, *row in zip(keys, *[batch.column(i).to_pylist() for i in range(3, 6)]):
                 if key != group:
-                    yield finished()
+                    finish()
                     group = key
                 for column, value in zip(rows, row):
                     column.append(value)
-        yield finished()
+        finish()
+        pairs = found.spanning()
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in pairs], pa.int64()) for i in (0, 1)],
+                                         names=["a", "b"])
 
     return (rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(links, LINKS))
 
