@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from tallyspark.llm.common import stage
 from tallyspark.llm.components import components
@@ -203,7 +204,10 @@ def sketch_links(sketches: DataFrame) -> DataFrame:
     def may_link(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return 100 * common >= ESTIMATE * np.minimum(SKETCH, left + right - common)
 
-    pack = F.udf(lambda values: np.array(values, np.int64).tobytes(), "binary")
+    @arrow_udf("binary")
+    def pack(sketches: pa.Array) -> pa.Array:
+        return pa.array([x.values.to_numpy().tobytes() for x in sketches], pa.binary())
+
     long = lists.filter(F.col("length") > SHORT_LIST).join(sketches, "id").withColumn("set", pack("sketch"))
     return pairs.union(compare_blocks(in_blocks(long, "run", F.col("length")), may_link))
 
@@ -223,7 +227,8 @@ def exact_links(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
 
     sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
     groups = stage(groups.join(stage(sizes, "group-sizes"), "group"), "candidate-groups")
-    members = docs.join(groups, F.col("doc_id") == F.col("id")).select("group", "id", "size", "text")
+    # A merge join at every size: the plan that large inputs need is the one that small inputs test.
+    members = docs.hint("merge").join(groups, F.col("doc_id") == F.col("id")).select("group", "id", "size", "text")
     sets = stage(members.mapInArrow(full_sets, "group bigint, id bigint, size bigint, set binary"), "full-sets")
     return compare_blocks(in_blocks(sets, "group", F.col("size")), alike)
 
