@@ -84,8 +84,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document with its toxic places, learned from labels that are not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").filter(~HELD_OUT & F.col("toxic").isNotNull())
-    tagged = tag_toxicity(docs, docs.join(labels.select("doc_id", "toxic"), "doc_id"), TOXIC_FROM)
+    tagged = tag_toxicity(docs, read_table(spark, folder, "labels").filter(~HELD_OUT), TOXIC_FROM)
     return tagged.select("doc.doc_id", "tagged").select(
         "doc_id", HELD_OUT.alias("held_out"), "tagged.score",
         (F.col("tagged.score") >= TOXIC_FROM).cast("int").alias("predicted"), "tagged.spans")

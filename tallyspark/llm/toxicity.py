@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tallyspark.llm.common import pack
+from tallyspark.llm.common import pack, stage
 
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6, 7)
@@ -170,27 +170,30 @@ def fit_field(texts: list[np.ndarray], toxic: list[int]) -> Field:
     return field
 
 
-def tag_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
+def tag_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Score every whole ``text`` and mark its toxic words.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1); if it has more than
-    ``FIT_ROWS`` rows, about so many are picked by the hash of their text to fit on.
-    Of rows with the same least sentence hash, which are nearly always copies,
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some documents; one
+    that has both counts as toxic.  If it labels more than ``FIT_ROWS``
+    documents, about so many are picked by the hash of their id to fit on.  Of
+    texts with the same least sentence hash, which are nearly always copies,
     one counts as evidence.
+
     Returns ``doc`` (the input row as a struct) and ``tagged``: ``score``, the
     highest probability of a toxic token, and ``spans``, the places in the text
     whose own probability is at least ``threshold``.  A null text or one
     without letters scores 0, and every text scores 0 without labelled
     examples of both kinds.
     """
-    labelled = labelled.filter("text is not null and toxic in (0, 1)").select(
-        "text", F.col("toxic").cast("int").alias("toxic"))
+    labels = labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(
+        F.max("toxic").cast("int").alias("toxic"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    picked = labels.filter(draw < FIT_ROWS / max(1, labels.count()))
+    labelled = stage(docs.filter("text is not null").select("doc_id", "text").join(
+        F.broadcast(picked), "doc_id"), "labelled-texts")
     rows = labelled.groupBy("toxic").count().collect()
-    total = sum(row["count"] for row in rows) or 1
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    labelled = labelled.filter(draw < FIT_ROWS / total)
     least = F.array_min(F.transform(F.split("text", r"[.\n]+"), lambda x: F.xxhash64(x)))
-    varied = labelled.withColumn("least", least).dropDuplicates(["least", "toxic"]).drop("least")
+    varied = labelled.select("text", "toxic", least.alias("least")).dropDuplicates(["least", "toxic"])
     odds = fit_evidence(varied)
     evidence = Evidence(odds)
     examples = [row for kind in rows for row in labelled.filter(F.col("toxic") == kind["toxic"]).filter(
