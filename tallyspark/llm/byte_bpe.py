@@ -25,8 +25,8 @@ from tallyspark.llm.common import pack
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before a visible character always starts a pre-token.
 BOUNDARY = re.compile(r" (?=\S)")
-#: Entries of each cache in a worker, and the longest text that is cached.
-CACHE_SIZE = 400_000
+#: Entries in a generation of each cache in a worker, and the longest text that is cached.
+CACHE_SIZE = 300_000
 CACHED_CHARS = 48
 
 ENCODED = "struct<ids: binary, n_tokens: bigint, decoded: binary>"
@@ -37,15 +37,23 @@ def lowest_bit(bits: int) -> int:
 
 
 class _Cache(dict):
-    """Remembers what ``make`` returned; starts again when full, which bounds its memory."""
+    """Remembers what ``make`` returned, in two generations.
+
+    A full generation becomes the old one and replaces the one before, so
+    memory is bounded and frequent texts stay.
+    """
 
     def __init__(self, make):
         self.make = make
+        self.old: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.make(key)
+        value = self.old.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= CACHED_CHARS:
             if len(self) >= CACHE_SIZE:
+                self.old = dict(self)
                 self.clear()
             self[key] = value
         return value
