@@ -3,14 +3,12 @@
 Spark SQL has no Student-t or chi-square function, but every Spark
 distribution ships Apache Commons Math; ``reflect`` calls its special
 functions on the executors, so p-values stay JVM-side.  The t quantile for a
-confidence interval is a single scalar and is inverted on the driver.
+confidence interval is a single scalar that the driver asks the same library for.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
@@ -43,67 +41,16 @@ def chi_square_upper_p(statistic: Column | str, dof: Column | str) -> Column:
     return F.when(x.isNull() | k.isNull() | (k <= 0), F.lit(None).cast("double")).otherwise(p)
 
 
-# --- driver-side scalar inverse, used once per confidence interval ---------
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """``I_x(a, b)`` on the driver."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
+def student_t_quantile(spark: SparkSession, prob: float, dof: float) -> float:
+    """Quantile of Student's t, from the Commons Math library that Spark ships.
 
-
-def student_t_quantile(prob: float, dof: float) -> float:
-    """Quantile of Student's t (``prob`` in (0, 1)), by bisection on the CDF."""
+    Above a million degrees of freedom its digits run out; there the normal
+    quantile with the first correction term is exact to double precision.
+    """
     if dof <= 0 or not 0.0 < prob < 1.0:
         return float("nan")
-    if prob == 0.5:
-        return 0.0
-    upper_tail = 1.0 - prob if prob > 0.5 else prob
-
-    def tail(t: float) -> float:  # P(T >= t) for t >= 0
-        return 0.5 * regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)
-
-    lo, hi = 0.0, 1.0
-    while tail(hi) > upper_tail:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if tail(mid) > upper_tail:
-            lo = mid
-        else:
-            hi = mid
-    t = 0.5 * (lo + hi)
-    return t if prob > 0.5 else -t
+    distribution = spark._jvm.org.apache.commons.math3.distribution
+    if dof <= 1e6:
+        return distribution.TDistribution(float(dof)).inverseCumulativeProbability(prob)
+    z = distribution.NormalDistribution().inverseCumulativeProbability(prob)
+    return z + (z ** 3 + z) / (4 * dof)

@@ -4,11 +4,16 @@ letter-value summaries, and approximate quantiles and distinct counts."""
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyspark.operators.quantiles import interpolate, order_statistics
+from tallyspark.operators.quantiles import interpolate, order_statistics, quantile_scalars
+
+#: Box plots compare values with their fences exactly: capped values lie on them.
+FENCES = T.DecimalType(24, 7)
 
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int = 40, scale: int = 5) -> DataFrame:
@@ -111,19 +116,17 @@ def box_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
     spark = df.sparkSession
     schema = ("q1 double, median double, q3 double, iqr double, whisker_low double, "
               "whisker_high double, outliers bigint")
-    q = {r["p"]: r["value"] for r in
-         order_statistics(df, col, [0.25, 0.5, 0.75]).select("p", interpolate().alias("value")).collect()}
-    if not q:
+    q1, med, q3 = quantile_scalars(df.withColumn(col, F.col(col).cast(FENCES)), col, [0.25, 0.5, 0.75], FENCES)
+    if q1 is None:
         return spark.createDataFrame([(None,) * 6 + (0,)], schema)
-    q1, med, q3 = q[0.25], q[0.5], q[0.75]
-    iqr = q3 - q1
-    lo_f, hi_f = q1 - whis * iqr, q3 + whis * iqr
-    v = F.col(col).cast("double")
-    whiskers = df.agg(F.min(F.when(v >= lo_f, v)).alias("wl"), F.max(F.when(v <= hi_f, v)).alias("wh")).first()
+    iqr, reach = q3 - q1, Decimal(str(whis)) * (q3 - q1)
+    v = F.col(col).cast(FENCES)
+    whiskers = df.agg(F.min(F.when(v >= F.lit(q1 - reach), v)).alias("wl"),
+                      F.max(F.when(v <= F.lit(q3 + reach), v)).alias("wh")).first()
     wl, wh = whiskers["wl"], whiskers["wh"]
     outside = df.agg(F.count_if((v < wl) | (v > wh)).cast("long").alias("outliers"))
-    return outside.select(F.lit(q1).alias("q1"), F.lit(med).alias("median"), F.lit(q3).alias("q3"),
-                          F.lit(iqr).alias("iqr"), F.lit(wl).cast("double").alias("whisker_low"),
+    return outside.select(F.lit(float(q1)).alias("q1"), F.lit(float(med)).alias("median"),
+                          F.lit(float(q3)).alias("q3"), F.lit(float(iqr)).alias("iqr"), F.lit(wl).cast("double").alias("whisker_low"),
                           F.lit(wh).cast("double").alias("whisker_high"), "outliers")
 
 

@@ -204,3 +204,20 @@ def test_binned_density_is_close_to_exact(spark, sf_small):
     exact = [r["density"] for r in dist.gaussian_kde(clean, "net_sales_capped").collect()]
     binned = [r["density"] for r in dist.gaussian_kde(clean, "net_sales_capped", bin_width=1.0).collect()]
     assert max(abs(a - b) for a, b in zip(exact, binned)) <= 1e-3 * max(exact)
+
+
+def test_box_whiskers_reach_values_on_the_fence(spark):
+    from tallyspark.operators.distributions import box_stats
+
+    values = ["5537.89", "5537.89", "9000", "12907.33", "23961.49"]
+    df = spark.createDataFrame([(v,) for v in values], "v string").selectExpr("cast(v as decimal(18,5)) v")
+    row = box_stats(df, "v").first()
+    assert (row["q1"], row["q3"]) == (5537.89, 12907.33)
+    assert (row["whisker_high"], row["outliers"]) == (23961.49, 0)
+
+
+def test_student_t_quantile_from_few_to_very_many_rows(spark):
+    from tallyspark.functions.stats import student_t_quantile
+
+    for dof, expected in [(1, 12.7062), (5, 2.570582), (30, 2.042272), (1e12, 1.959964), (1e14, 1.959964)]:
+        assert abs(student_t_quantile(spark, 0.975, dof) - expected) < 1e-4 * (dof < 5) + 1e-6
