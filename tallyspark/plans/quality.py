@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import quality
 from tallyspark.operators.cleaning import normalize_orders
+from tallyspark.functions.dates import order_month
 from tallyspark.plans.clean_table import clean_orders, deduplicated_orders, raw_orders
 from tallyspark.plans.sql import over_clean
 from tallyspark.schema import RAW_ORDER_COLUMNS
@@ -169,15 +170,20 @@ FROM accounts a LEFT JOIN activity v ON a.signup_month = v.signup_month ORDER BY
 
 
 def category_price_band_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per month and category: the share of priced rows whose unit price lies outside the catalog band."""
-    return quality.price_band_drift(clean_orders(spark, source_dir), read_product_catalog(spark, source_dir))
+    """Per month and category: the share of priced rows whose unit price lies outside the catalog band.
+
+    Reads the rows before missing prices are filled, so that only real prices count.
+    """
+    orders = deduplicated_orders(spark, source_dir).withColumn("order_month", order_month(F.col("order_date")))
+    return quality.price_band_drift(orders, read_product_catalog(spark, source_dir))
 
 
 CATEGORY_PRICE_BAND_DRIFT_SQL = over_clean("""
+, priced AS (SELECT *, strftime(order_date, '%Y-%m') AS order_month FROM deduped)
 SELECT s.order_month, s.category, count(*) AS priced_rows,
        count(*) FILTER (WHERE s.unit_price < pc.price_low OR s.unit_price > pc.price_high) AS outside_band,
        CAST(count(*) FILTER (WHERE s.unit_price < pc.price_low OR s.unit_price > pc.price_high) AS DOUBLE)
            / count(*) AS outside_share
-FROM clean_sales s JOIN product_catalog pc ON s.product_name = pc.product_name
+FROM priced s JOIN product_catalog pc ON s.product_name = pc.product_name
 WHERE s.order_month IS NOT NULL AND s.unit_price IS NOT NULL
 GROUP BY s.order_month, s.category ORDER BY 1, 2""")
