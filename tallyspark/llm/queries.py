@@ -30,7 +30,7 @@ URL_RULES = [
 #: Decides the surrogates of this query; a run on real data takes a secret one.
 SURROGATE_KEY = "example key"
 #: A third of the documents is held out: no model learns from their labels.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+HELD_OUT = "crc32(cast(cast(doc_id AS string) AS binary)) % 3 = 1"
 TOXIC_FROM = 0.7
 
 
@@ -75,18 +75,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the documents that are not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    guessed = identify_languages(docs, ~HELD_OUT)
+    guessed = identify_languages(docs, ~F.expr(HELD_OUT))
     return guessed.select("doc.doc_id", "guess").select(
-        "doc_id", HELD_OUT.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score",
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score",
         "guess.languages")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document with its toxic places, learned from labels that are not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    tagged = tag_toxicity(docs, read_table(spark, folder, "labels").filter(~HELD_OUT), TOXIC_FROM)
+    tagged = tag_toxicity(docs, read_table(spark, folder, "labels").filter(~F.expr(HELD_OUT)), TOXIC_FROM)
     return tagged.select("doc.doc_id", "tagged").select(
-        "doc_id", HELD_OUT.alias("held_out"), "tagged.score",
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "tagged.score",
         (F.col("tagged.score") >= TOXIC_FROM).cast("int").alias("predicted"), "tagged.spans")
 
 
