@@ -1,30 +1,30 @@
 """Structured Streaming jobs over weekly export files as they land.
 
-Export files arrive in a folder; each job reads them as a stream with the
-declared schema, normalises category text and dates exactly as the batch
-cleaning does, and drops rows equal in every column.
-
-Deduplication keeps state per distinct row, bounded by a watermark on
-``exported_at``: rows equal in every column share their export time, so
-once the watermark passes an export its rows can no longer repeat and their
-state is evicted.  Files must arrive in export order, which is how the
-weekly exports are produced.  Every job writes through a checkpoint folder,
-so a restart resumes from the last committed micro-batch without losing or
-repeating rows.
+Export files arrive in a folder, in any order and at any time; each job reads
+them as a stream with the declared schema and normalises category text and
+dates exactly as the batch cleaning does.
+
+Every micro-batch adds a folder of its own, ``epoch=N``, to the landing table:
+the rows that no other epoch holds yet.  Rows equal in every column share their
+export batch, so only the landed rows of the export batches at hand are looked
+at, and no row is ever too late.  A micro-batch that runs again after a failure
+replaces its own folder and nothing else.  Live totals are kept the same way,
+as one small partial table per epoch, and added up when read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.numeric import money_sum
 from tallyspark.operators.cleaning import normalize_orders
 from tallyspark.schema import RAW_ORDER_COLUMNS, RAW_ORDER_SCHEMA
 
-DEFAULT_WATERMARK = "7 days"
-
 
 def export_stream(spark: SparkSession, input_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw export rows as a stream of the files landing under ``input_path``."""
@@ -34,73 +34,88 @@ def export_stream(spark: SparkSession, input_path: str, max_files_per_trigger: i
     return reader.parquet(input_path).select(*RAW_ORDER_COLUMNS)
 
 
-def distinct_normalized(stream: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Normalised rows, each distinct row once across all micro-batches."""
-    return (normalize_orders(stream)
-            .withWatermark("exported_at", watermark)
-            .dropDuplicates(RAW_ORDER_COLUMNS))
+def _landing_table(spark: SparkSession, landing_path: str) -> DataFrame:
+    rows = normalize_orders(spark.createDataFrame([], RAW_ORDER_SCHEMA)).select(*RAW_ORDER_COLUMNS)
+    return spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("epoch", T.LongType())])).parquet(
+        landing_path)
+
+
+def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
+    """All distinct normalised export rows that have landed."""
+    return _landing_table(spark, landing_path).select(*RAW_ORDER_COLUMNS)
+
 
+def land_new_rows(batch: DataFrame, epoch: int, landing_path: str) -> DataFrame:
+    """Store the rows of a micro-batch that no other epoch of the landing table holds; returns them."""
+    spark = batch.sparkSession
+    rows = normalize_orders(batch).select(*RAW_ORDER_COLUMNS).distinct()
+    exports = [row[0] for row in batch.select("batch_id").distinct().collect()]
+    landed = _landing_table(spark, landing_path).where(
+        (F.col("epoch") != epoch) & (F.col("batch_id").isin(exports) | F.col("batch_id").isNull()))
+    (rows.subtract(landed.select(*RAW_ORDER_COLUMNS))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(f"{landing_path}/epoch={epoch}"))
+    return _landing_table(spark, landing_path).where(F.col("epoch") == epoch).select(*RAW_ORDER_COLUMNS)
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "1 minute")
+
+def _start(spark: SparkSession, input_path: str, landing_path: str, checkpoint_path: str,
+           then: Callable[[DataFrame, int], None] | None = None, max_files_per_trigger: int | None = None,
+           available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    def write(batch: DataFrame, epoch: int) -> None:
+        # The landing table may still be missing; an empty one has its folder only.
+        (batch.sparkSession.createDataFrame([], "epoch bigint, order_id string")
+              .write.mode("ignore").partitionBy("epoch").parquet(landing_path))
+        new = land_new_rows(batch, epoch, landing_path)
+        if then:
+            then(new, epoch)
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+    return (export_stream(spark, input_path, max_files_per_trigger)
+            .writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write).trigger(**trigger).start())
 
 
 def start_landing_ingest(spark: SparkSession, input_path: str, landing_path: str, checkpoint_path: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                         interval: str | None = None, watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
-    """Append each new distinct row to the Parquet landing table at ``landing_path``.
+                         **options) -> StreamingQuery:
+    """Add each new distinct row to the landing table, which ``read_landing`` reads.
 
-    The file sink commits every micro-batch atomically with the checkpoint,
-    so readers of the landing table see each row exactly once.
+    ``options``: ``max_files_per_trigger``; ``available_now`` (stop when all
+    files are read, the default) or else the trigger ``interval``.
     """
-    rows = distinct_normalized(export_stream(spark, input_path, max_files_per_trigger), watermark)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", checkpoint_path).option("path", landing_path))
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, input_path, landing_path, checkpoint_path, **options)
 
 
-def _overwrite_each_batch(target: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-    return write
+def start_live_totals(spark: SparkSession, input_path: str, result_path: str, checkpoint_path: str,
+                      key: str, measures: list[Column], **options) -> StreamingQuery:
+    """Keep sums and counts per ``key`` current as export rows stream in; ``read_totals`` reads them.
 
+    ``result_path`` gets a landing table, ``rows``, and the partial results of
+    every micro-batch, ``totals``.
+    """
+    def add_totals(new: DataFrame, epoch: int) -> None:
+        keyed = new.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+        keyed.groupBy(key).agg(*measures).write.mode("overwrite").parquet(f"{result_path}/totals/epoch={epoch}")
 
-def start_live_aggregate(spark: SparkSession, input_path: str, result_path: str, checkpoint_path: str,
-                         keys: list[str], measures: list, where=None, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, interval: str | None = None,
-                         watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
-    """Keep ``measures`` per ``keys`` current as export rows stream in.
+    return _start(spark, input_path, f"{result_path}/rows", checkpoint_path, add_totals, **options)
 
-    The running totals live in the query's state store; after every
-    micro-batch the complete (small) result table replaces ``result_path``.
-    Late rows update their group like any other row.
-    """
-    rows = distinct_normalized(export_stream(spark, input_path, max_files_per_trigger), watermark)
-    if "order_month" in keys:
-        rows = rows.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-    if where is not None:
-        rows = rows.where(where)
-    agg = rows.groupBy(*keys).agg(*measures)
-    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
-                 .foreachBatch(_overwrite_each_batch(result_path)))
-    return _trigger(writer, available_now, interval).start()
+
+def read_totals(spark: SparkSession, result_path: str, key: str) -> DataFrame:
+    """The live totals per ``key`` over everything that has landed."""
+    parts = spark.read.parquet(f"{result_path}/totals").drop("epoch")
+    return parts.groupBy(key).agg(*[
+        F.sum(field.name).cast(field.dataType).alias(field.name) for field in parts.schema if field.name != key])
 
 
 def start_monthly_sales(spark: SparkSession, input_path: str, result_path: str, checkpoint_path: str,
                         **options) -> StreamingQuery:
-    """Live net sales and row count per order month (rows without a date left out)."""
-    return start_live_aggregate(
-        spark, input_path, result_path, checkpoint_path, ["order_month"],
-        [money_sum("net_sales").alias("total_sales"), F.count(F.lit(1)).alias("rows")],
-        where=F.col("order_month").isNotNull(), **options)
+    """Live net sales and row count per order month; rows without a date have a null month."""
+    return start_live_totals(
+        spark, input_path, result_path, checkpoint_path, "order_month",
+        [money_sum("net_sales").alias("total_sales"), F.count(F.lit(1)).alias("rows")], **options)
 
 
 def start_category_kpis(spark: SparkSession, input_path: str, result_path: str, checkpoint_path: str,
                         **options) -> StreamingQuery:
     """Live net sales, profit and row count per category."""
-    return start_live_aggregate(
-        spark, input_path, result_path, checkpoint_path, ["category"],
+    return start_live_totals(
+        spark, input_path, result_path, checkpoint_path, "category",
         [money_sum("net_sales").alias("total_sales"), money_sum("profit").alias("total_profit"),
          F.count(F.lit(1)).alias("orders")], **options)
