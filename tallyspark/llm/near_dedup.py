@@ -8,7 +8,9 @@ groups of candidates, inside which the full shingle sets decide exactly.
 
 Documents with equal sets are one class from the start.  Long lists and large
 groups are cut into blocks, and each pair of blocks is a piece of work of its
-own, so no group has to fit into a task.
+own, so no group has to fit into a task.  Members are first compared with a hub;
+what that connects carries one label from then on, and only links between
+different labels are reported.
 """
 
 from __future__ import annotations
@@ -136,14 +138,24 @@ def in_blocks(rows: DataFrame, key: str, size: Column) -> DataFrame:
 
     A row of block ``i`` goes to the pairs (i, j) and (j, i) with the smaller
     number first.  Large keys get larger blocks, so copies grow with the square
-    root of a key's rows.
+    root of a key's rows.  Links name the ``label`` of a row.
     """
     blocks = F.ceil(size / F.greatest(F.lit(BLOCK), F.sqrt(size))).cast("int")
     rows = rows.withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("id"), blocks).cast("int")})
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return rows.select(key, "id", "set", "own", other).select(
+    return rows.select(key, "label", "set", "own", other).select(
         F.col(key).alias("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        "own", "id", "set")
+        "own", "label", "set")
+
+
+def with_labels(members: DataFrame, key: str, links: DataFrame) -> DataFrame:
+    """The members of all keys that ``links`` leave in several parts, each with the label of its part."""
+    found = components(links)
+    members = members.join(found, F.col("id") == F.col("node"), "left").withColumn(
+        "label", F.coalesce("component", "id")).drop("node", "component")
+    members = stage(members, "labelled-members")
+    parted = members.groupBy(key).agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    return members.join(stage(parted.filter("least < most").select(key), "parted"), key, "left_semi")
 
 
 def compare_blocks(rows: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -189,17 +201,20 @@ def sketch_links(sketches: DataFrame) -> DataFrame:
     runs = F.transform(F.sequence(F.lit(0), F.size("sketch") - RUN), lambda i: F.xxhash64(
         *[F.get("sketch", i + n) for n in range(RUN)]))
     lists = sketches.select("id", F.explode(F.array_distinct(runs)).alias("run"))
-    lengths = stage(lists.groupBy("run").agg(F.count("*").alias("length")).filter("length > 1"), "list-lengths")
+    lengths = stage(lists.groupBy("run").agg(F.count("*").alias("length"), F.min("id").alias("hub"))
+                    .filter("length > 1"), "list-lengths")
     lists = stage(lists.join(lengths, "run"), "inverted-lists")
 
     short = lists.filter(F.col("length") <= SHORT_LIST)
     pairs = short.select("run", F.col("id").alias("a")).join(
-        short.select("run", F.col("id").alias("b")), "run").filter("a < b").select("a", "b").distinct()
+        short.select("run", F.col("id").alias("b")), "run").filter("a < b").select("a", "b")
+    long = lists.filter(F.col("length") > SHORT_LIST)
+    pairs = pairs.union(long.filter("id > hub").select("hub", "id")).distinct()
     pairs = pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a").join(
         sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
     pairs = pairs.withColumn("both", F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH))
     common = F.size(F.array_intersect(F.array_intersect("both", "sketch_a"), "sketch_b"))
-    pairs = pairs.filter(100 * common >= ESTIMATE * F.size("both")).select("a", "b")
+    pairs = stage(pairs.filter(100 * common >= ESTIMATE * F.size("both")).select("a", "b"), "sketch-links")
 
     def may_link(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return 100 * common >= ESTIMATE * np.minimum(SKETCH, left + right - common)
@@ -208,7 +223,7 @@ def sketch_links(sketches: DataFrame) -> DataFrame:
     def pack(sketches: pa.Array) -> pa.Array:
         return pa.array([x.values.to_numpy().tobytes() for x in sketches], pa.binary())
 
-    long = lists.filter(F.col("length") > SHORT_LIST).join(sketches, "id").withColumn("set", pack("sketch"))
+    long = with_labels(long, "run", pairs).join(sketches, "id").withColumn("set", pack("sketch"))
     return pairs.union(compare_blocks(in_blocks(long, "run", F.col("length")), may_link))
 
 
@@ -230,7 +245,12 @@ def exact_links(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
     # A merge join at every size: the plan that large inputs need is the one that small inputs test.
     members = docs.hint("merge").join(groups, F.col("doc_id") == F.col("id")).select("group", "id", "size", "text")
     sets = stage(members.mapInArrow(full_sets, "group bigint, id bigint, size bigint, set binary"), "full-sets")
-    return compare_blocks(in_blocks(sets, "group", F.col("size")), alike)
+    # The first block of a group meets every other one; the rest is only needed where that leaves parts.
+    first = in_blocks(sets.withColumn("label", F.col("id")), "group", F.col("size")).filter("i = 0 or i = j")
+    links = stage(compare_blocks(first, alike), "first-links")
+    parted = with_labels(groups.filter(F.col("size") > BLOCK), "group", links).select("group", "id", "label").distinct()
+    rest = in_blocks(sets.join(parted, ["group", "id"]), "group", F.col("size")).filter("i > 0 and i < j")
+    return links.union(compare_blocks(rest, alike))
 
 
 def near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
