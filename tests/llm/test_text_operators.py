@@ -56,7 +56,8 @@ def test_repeated_lines_stay_only_in_the_last_document(docs, no_docs, rows):
     assert drop_repeated_lines(no_docs).count() == 0
 
 
-def test_near_duplicates_match_exact_jaccard_components(docs, no_docs, rows):
+def check_near_duplicates(docs, rows):
+    """Compare the groups with the components of all pairs that are alike by their full sets."""
     from tallyspark.llm.near_dedup import near_duplicates
 
     def shingles(text):
@@ -74,9 +75,30 @@ def test_near_duplicates_match_exact_jaccard_components(docs, no_docs, rows):
     assert {r["doc_id"]: r["component_id"] for r in got} == component
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) and r["n_shingles"] == len(sets[r["doc_id"]])
                for r in got)
+    return set(component.values())
+
+
+def test_near_duplicates_match_exact_jaccard_components(docs, no_docs, rows):
+    from tallyspark.llm.near_dedup import near_duplicates
+
+    check_near_duplicates(docs, rows)
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_in_groups_of_many_blocks(spark, monkeypatch):
+    """Each text changes one more word than the one before, so only neighbours link; one step changes two."""
+    from tallyspark.llm import near_dedup
+
+    monkeypatch.setattr(near_dedup, "SHORT_LIST", 3)
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    words, rows = prose(8, 120).split(), []
+    for i in range(18):
+        for place in [i] if i != 9 else [i, 18]:
+            words[3 + 6 * place] = f"changed{place}"
+        rows.append((i * 7 % 18, " ".join(words), "en", "clash", 1))
+    assert len(check_near_duplicates(spark.createDataFrame(rows, DOCS), rows)) == 2
+
+
 @pytest.mark.parametrize("shared", [20_000, 1])
 def test_repeated_text_matches_brute_force(docs, no_docs, rows, shared, monkeypatch):
     from tallyspark.llm import suffix_dedup
