@@ -245,9 +245,9 @@ def sample_orders_fraction(spark: SparkSession, source_dir: str, frac: float = 0
 
 
 def train_test_split(spark: SparkSession, source_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:
-    """Seeded 80/20 split of the clean rows."""
+    """Seeded 80/20 split of the clean rows; correcting a value never moves an order to the other side."""
     clean = clean_orders(spark, source_dir)
-    return sampling.split_label(clean, test, seed).select("order_id", "batch_id", "split")
+    return sampling.split_label(clean, test, seed, key=["order_id", "batch_id"]).select("order_id", "batch_id", "split")
 
 
 def approx_net_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
