@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with a hierarchical-bitmap rank queue.
 
-A pre-token starts as single bytes in a linked list.  Each adjacent pair that
-can merge waits in the bucket of its merge rank.  Two levels of bitmaps mark
-the buckets that hold something, so find-first-set gives the lowest rank in a
-few steps, however long the pre-token is; entries whose pair has changed since
-are skipped when they come up.
+Pre-tokens start as single bytes in a linked list.  Each adjacent pair that can
+merge waits in the bucket of its merge rank.  Two levels of bitmaps mark the
+buckets that hold something, so find-first-set gives the lowest rank in a few
+steps, however long a pre-token is; entries whose pair has changed since are
+skipped when they come up.  Many pre-tokens share one list and one queue: no
+pair spans two of them, so their merges cannot disturb each other.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from heapq import heappop, heappush
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -24,10 +26,10 @@ from tallyspark.llm.common import pack
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before a visible character always starts a pre-token.
-BOUNDARY = re.compile(r" (?=\S)")
-#: Entries in a generation of each cache in a worker, and the longest text that is cached.
-CACHE_SIZE = 300_000
-CACHED_CHARS = 48
+BOUNDARY = re.compile(r"(?= \S)")
+#: Characters of text that are encoded together, and that each of a worker's two caches may hold.
+TOGETHER = 2_000_000
+CACHED = 4_000_000
 
 ENCODED = "struct<ids: binary, n_tokens: bigint, decoded: binary>"
 
@@ -36,103 +38,114 @@ def lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-class _Cache(dict):
-    """Remembers what ``make`` returned, in two generations.
+class ByteBpe:
+    """Encodes and decodes texts with the merge ranks of a ``.tiktoken`` file's content.
 
-    A full generation becomes the old one and replaces the one before, so
-    memory is bounded and frequent texts stay.
+    The ids of pieces of text are remembered in two generations.  A full one
+    becomes the older one and replaces the one before, so memory is bounded and
+    frequent pieces stay.
     """
 
-    def __init__(self, make):
-        self.make = make
-        self.old: dict[str, bytes] = {}
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.old.get(key)
-        if value is None:
-            value = self.make(key)
-        if len(key) <= CACHED_CHARS:
-            if len(self) >= CACHE_SIZE:
-                self.old = dict(self)
-                self.clear()
-            self[key] = value
-        return value
-
-
-class ByteBpe:
-    """Encodes and decodes texts with the merge ranks of a ``.tiktoken`` file's content."""
-
     def __init__(self, rank_lines: bytes):
-        pairs = [line.split() for line in rank_lines.splitlines() if line]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        lines = [line.split() for line in rank_lines.splitlines() if line]
+        self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.bytes = [ranks[bytes([x])] for x in range(256)]
+        #: Rank of every two neighbours that make up a token.
+        self.pairs = {
+            (ranks[token[:i]], ranks[token[i:]]): rank for token, rank in ranks.items()
+            for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         self.split = regex.compile(SPLIT).findall
-        self.pretokens = _Cache(lambda text: self.merge(text.encode()))
-        self.first = _Cache(self._chunk)
-        self.later = _Cache(lambda text: self._chunk(" " + text))
-
-    def _chunk(self, text: str) -> bytes:
-        return b"".join([self.pretokens[x] for x in self.split(text)])
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        chunks = BOUNDARY.split(text)
-        return self.first[chunks[0]] + b"".join(map(self.later.__getitem__, chunks[1:]))
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.cached = 0
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        group, size = [], 0
+        for text in texts:
+            group.append(BOUNDARY.split(text))
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._encode_pieces(group)
+                group, size = [], 0
+        yield from self._encode_pieces(group)
+
+    def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
+        if self.cached > CACHED:
+            self.recent, self.older, self.cached = {}, self.recent, 0
+        new = set().union(*texts) - self.recent.keys()
+        known = new & self.older.keys()
+        self.recent.update((piece, self.older[piece]) for piece in known)
+        missing = list(new - known)
+        self.recent.update(zip(missing, self.merge([[x.encode() for x in self.split(piece)] for piece in missing])))
+        self.cached += sum(map(len, new))
+        return [b"".join(map(self.recent.__getitem__, pieces)) for pieces in texts]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
-    def merge(self, data: bytes) -> bytes:
-        """The ids of one pre-token: always merge the pair of the lowest rank, leftmost first."""
-        ranks = self.ranks
-        if data in ranks:
-            return array("I", [ranks[data]]).tobytes()
-        n = len(data)
-        parts = [data[i:i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair_rank: list[int | None] = [None] * n
-        buckets: dict[int, list[int]] = {}
-        words: dict[int, int] = {}
+    def merge(self, pieces: list[list[bytes]]) -> Iterator[bytes]:
+        """The ids of each list of pre-tokens: always merge the pair of the lowest rank, leftmost first."""
+        pair_rank = self.pairs.get
+        # None ends a pre-token; a place that was merged into an earlier one is None too.
+        ids: list[int | None] = [None]
+        ends = []
+        for piece in pieces:
+            for data in piece:
+                rank = self.ranks.get(data)
+                ids.extend(map(self.bytes.__getitem__, data) if rank is None else [rank])
+                ids.append(None)
+            ends.append(len(ids))
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        waiting = list(map(pair_rank, zip(ids, ids[1:])))
+        buckets: defaultdict[int, list[int]] = defaultdict(list)
+        for i, rank in enumerate(waiting):
+            if rank is not None:
+                buckets[rank].append(i)
+        words: defaultdict[int, int] = defaultdict(int)
         top = 0
+        for rank in buckets:
+            words[rank >> 8] |= 1 << (rank & 255)
+            top |= 1 << (rank >> 8)
 
-        def wait(i: int) -> None:
-            """Queue the pair that starts at ``i`` under its present rank."""
-            nonlocal top
-            j = after[i]
-            rank = pair_rank[i] = ranks.get(parts[i] + parts[j]) if j < n else None
-            if rank is None:
-                return
-            if bucket := buckets.get(rank):
-                heappush(bucket, i)
-                return
-            buckets[rank] = [i]
-            word = rank >> 8
-            words[word] = words.get(word, 0) | 1 << (rank & 255)
-            top |= 1 << word
-
-        for i in range(n - 1):
-            wait(i)
         while top:
             word = lowest_bit(top)
             rank = word << 8 | lowest_bit(words[word])
             bucket = buckets[rank]
-            i = heappop(bucket)
+            bucket.sort(reverse=True)
+            lowest = rank
+            while bucket and lowest == rank:
+                i = bucket.pop()
+                if waiting[i] != rank:
+                    continue
+                j, left = after[i], before[i]
+                right = after[j]
+                ids[i], ids[j], waiting[i], waiting[j] = rank, None, None, None
+                after[i], before[right] = right, i
+                for place, other in ((left, ids[left]), (i, ids[right])):
+                    if other is None:
+                        continue
+                    new = waiting[place] = pair_rank((rank, other) if place == i else (other, rank))
+                    if new is None:
+                        continue
+                    if new in buckets:
+                        buckets[new].append(place)
+                    else:
+                        buckets[new] = [place]
+                        words[new >> 8] |= 1 << (new & 255)
+                        top |= 1 << (new >> 8)
+                    if new < lowest:
+                        lowest = new
             if not bucket:
+                del buckets[rank]
                 words[word] ^= 1 << (rank & 255)
                 if not words[word]:
                     top ^= 1 << word
-            if pair_rank[i] != rank:
-                continue
-            j = after[i]
-            parts[i] += parts[j]
-            parts[j], pair_rank[j] = b"", None
-            after[i] = after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            wait(i)
-            if before[i] >= 0:
-                wait(before[i])
-        return array("I", [ranks[part] for part in parts if part]).tobytes()
+        start = 0
+        for end in ends:
+            yield array("I", [x for x in ids[start:end] if x is not None]).tobytes()
+            start = end
 
 
 _loaded: dict[int, ByteBpe] = {}
@@ -157,7 +170,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
             _loaded.clear()
             _loaded[key] = ByteBpe(ranks.value)
         bpe = _loaded[key]
-        ids = [bpe.encode(text.as_py() or "") for text in texts]
+        ids = list(bpe.encode(text.as_py() or "" for text in texts))
         return pa.StructArray.from_arrays(
             [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
              pa.array([bpe.decode(x) for x in ids], pa.binary())],

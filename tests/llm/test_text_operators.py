@@ -120,7 +120,7 @@ def test_repeated_text_matches_brute_force(docs, no_docs, rows, shared, monkeypa
     assert suffix_dedup.remove_repeated_text(no_docs).count() == 0
 
 
-def test_bpe_round_trip_and_reference_ids(docs, no_docs, rows):
+def test_bpe_round_trip_and_reference_ids(docs, no_docs, rows, monkeypatch):
     tiktoken = pytest.importorskip("tiktoken")
     from tallyspark.llm import byte_bpe
 
@@ -129,9 +129,12 @@ def test_bpe_round_trip_and_reference_ids(docs, no_docs, rows):
         bpe = byte_bpe.ByteBpe(file.read())
     reference = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT, mergeable_ranks=bpe.ranks, special_tokens={})
     signs = ["  ", " ", "\n", "\t", "a", "the", "é", "ß", "12", ".", "'s", "'", "\x1c", "日本", "😀", "aaaa", "\r\n"]
-    for seed in range(2000):
-        text = "".join(random.Random(seed).choices(signs, k=seed % 25))
-        assert memoryview(bpe.encode(text)).cast("I").tolist() == reference.encode_ordinary(text)
+    mixed = ["".join(random.Random(seed).choices(signs, k=seed % 25)) for seed in range(2000)]
+    mixed += ["".join(random.Random(seed).choices("abcdeinorst", k=2000)) for seed in range(20)]
+    monkeypatch.setattr(byte_bpe, "TOGETHER", 3000)
+    monkeypatch.setattr(byte_bpe, "CACHED", 5000)
+    for text, ids in zip(mixed, bpe.encode(mixed), strict=True):
+        assert memoryview(ids).cast("I").tolist() == reference.encode_ordinary(text)
     for row in byte_bpe.encode_documents(docs, path).select("doc.text", "encoded.*").collect():
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
         assert row["n_tokens"] == len(reference.encode_ordinary(row["text"] or ""))
