@@ -133,17 +133,21 @@ class Links:
         return [(x, self.root(x)) for x in list(self.parent) if self.root(x) != x]
 
 
-def in_blocks(rows: DataFrame, key: str, size: Column) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, size: Column, first: bool = False) -> DataFrame:
     """Deal the rows of each key into blocks, and give every pair of blocks its own copy of its rows.
 
     A row of block ``i`` goes to the pairs (i, j) and (j, i) with the smaller
     number first.  Large keys get larger blocks, so copies grow with the square
-    root of a key's rows.  Links name the ``label`` of a row.
+    root of a key's rows.  Links name the ``label`` of a row.  ``first`` keeps
+    to the pairs of block 0 with all blocks and of each block with itself, which
+    takes about three copies of a row, however large the key is.
     """
     blocks = F.ceil(size / F.greatest(F.lit(BLOCK), F.sqrt(size))).cast("int")
     rows = rows.withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("id"), blocks).cast("int")})
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return rows.select(key, "label", "set", "own", other).select(
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    if first:
+        others = F.when(F.col("own") > 0, F.array(F.lit(0), "own")).otherwise(others)
+    return rows.select(key, "label", "set", "own", F.explode(others).alias("other")).select(
         F.col(key).alias("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         "own", "label", "set")
 
@@ -246,7 +250,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
     members = docs.hint("merge").join(groups, F.col("doc_id") == F.col("id")).select("group", "id", "size", "text")
     sets = stage(members.mapInArrow(full_sets, "group bigint, id bigint, size bigint, set binary"), "full-sets")
     # The first block of a group meets every other one; the rest is only needed where that leaves parts.
-    first = in_blocks(sets.withColumn("label", F.col("id")), "group", F.col("size")).filter("i = 0 or i = j")
+    first = in_blocks(sets.withColumn("label", F.col("id")), "group", F.col("size"), first=True)
     links = stage(compare_blocks(first, alike), "first-links")
     parted = with_labels(groups.filter(F.col("size") > BLOCK), "group", links).select("group", "id", "label").distinct()
     rest = in_blocks(sets.join(parted, ["group", "id"]), "group", F.col("size")).filter("i > 0 and i < j")
