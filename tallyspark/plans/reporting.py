@@ -161,7 +161,7 @@ def pair_grid_sample(spark: SparkSession, source_dir: str, n: int = 500, seed: i
     (sample row or grid index), ``x`` and ``y`` (the density on the diagonal).
     """
     clean = clean_orders(spark, source_dir)
-    sample = (sampling.sample_exact(clean, n, seed)
+    sample = (sampling.sample_exact(clean, n, seed, key=["order_id", "batch_id"])
               .select(F.monotonically_increasing_id().alias("_row"),
                       *[F.col(m).cast("double").alias(m) for m in PAIR_GRID_MEASURES]))
     path = os.path.join(new_work_dir(spark, "pair-grid"), "sample")

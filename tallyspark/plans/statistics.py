@@ -235,13 +235,15 @@ def statistical_tests_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def sample_orders_exact(spark: SparkSession, source_dir: str, n: int = 800, seed: int = 42) -> DataFrame:
     """A seeded sample of exactly 800 clean rows for the price against sales scatter."""
     clean = clean_orders(spark, source_dir)
-    return sampling.sample_exact(clean, n, seed).select("order_id", "batch_id", "unit_price", "net_sales", "quantity")
+    return sampling.sample_exact(clean, n, seed, key=["order_id", "batch_id"]).select(
+        "order_id", "batch_id", "unit_price", "net_sales", "quantity")
 
 
 def sample_orders_fraction(spark: SparkSession, source_dir: str, frac: float = 0.1, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of a fraction of clean rows."""
     clean = clean_orders(spark, source_dir)
-    return sampling.sample_fraction(clean, frac, seed).select("order_id", "batch_id", "customer_id", "net_sales")
+    return sampling.sample_fraction(clean, frac, seed, key=["order_id", "batch_id"]).select(
+        "order_id", "batch_id", "customer_id", "net_sales")
 
 
 def train_test_split(spark: SparkSession, source_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:

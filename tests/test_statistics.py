@@ -161,6 +161,12 @@ def test_samples_are_seeded_and_sized(spark, sf_small):
     assert split.count() == n and abs(tests - 0.2 * n) <= 5 * math.sqrt(0.16 * n)
 
 
+def test_samples_scan_only_the_columns_they_need(spark, sf_small):
+    for sample, width in [(s.sample_orders_exact, 5), (s.sample_orders_fraction, 4)]:
+        plan = sample(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
+        assert len(plan.split("ReadSchema: struct<")[1].split(">")[0].split(":")) - 1 <= width
+
+
 def test_sample_does_not_depend_on_partitioning(spark, sf_small):
     clean = clean_orders(spark, sf_small)
     one = sampling.sample_fraction(clean.coalesce(1), 0.05, 3).select("order_id", "batch_id").collect()
