@@ -28,22 +28,40 @@ KINDS = {
     "id_number": r"(?<![0-9-])\d{3}-\d{2}-\d{4}(?![0-9-])",
     "phone": r"(?<![0-9A-Za-z])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?![0-9])"
              r"|\+\d{8,15}(?![0-9])",
-    "name": rf"\p{{Lu}}(?<=(?:^|[^\p{{L}}])(?:{TITLES})\.?\s(?:\p{{Lu}}\p{{L}}{{1,20}}\s)?.)\p{{Ll}}++",
 }
 PATTERN = "|".join(KINDS.values())
+#: A word of a name, such as Keller, KELLER or O'Brien; initials are words too, a possessive ending is not part of one.
+WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’](?!(?:ll|re|ve)(?!\p{L}))[\p{L}\p{M}]{2,}+)*+"
+#: Small words inside a name, which stay as they are.
+PARTICLES = (r"(?:(?:v[ao]n|zu|de|del|della|di|da|do|dos|du|la|le|los|las|el|al|bin|ibn|ben|ter|ten)"
+             r"(?:\s(?:der|den|dem))?[\s-]+)*+(?:[dl]['’])?")
+#: A title, maybe an academic one after it, and the whole name that follows.
+TITLED = (rf"(?<!\p{{L}})(?:{TITLES})\.?\s+(?:(?:Dr|Prof)\.?\s+)*+"
+          rf"({PARTICLES}{WORD}(?:(?:\s+|-|(?<![\p{{L}}\p{{M}}]{{2}})\.\s*){PARTICLES}(?!(?:{TITLES})(?!\p{{L}})){WORD})*+)")
 #: Signs that take each other's place: digits, and vowels and consonants of three scripts.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnprstvz", "аеиоу", "бвгдзклмнпрст", "αειου", "βγδκλμνπρστ"]
 NUMBERS = ["card", "phone"]
 
 
 def kind_of(value: Column) -> Column:
-    """The first kind whose pattern fits the whole text; what needs a title before it is a name."""
+    """The first kind whose pattern fits the whole text; what fits none is a name."""
     kind = F.lit("name")
-    for name, pattern in reversed([x for x in KINDS.items() if x[0] != "name"]):
+    for name, pattern in reversed(KINDS.items()):
         kind = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
     return kind
 
 
+def pattern_for(text: Column) -> Column:
+    """The pattern of all entities of a text: the fixed kinds, and each word of its titled names wherever it stands."""
+    names = F.regexp_extract_all(text, F.lit(TITLED), F.lit(1))
+    words = F.flatten(F.transform(names, lambda name: F.regexp_extract_all(
+        name, F.lit(rf"(?<!\p{{L}}){WORD}"), F.lit(0))))
+    words = F.array_distinct(F.filter(words, lambda word: F.length(word) > 1))
+    name = F.concat(F.lit(r"|(?<![\p{L}\p{M}])(?=\p{Lu})(?iu:"), F.array_join(words, "|"),
+                    F.lit(r")(?![\p{L}\p{M}])"))
+    return F.concat(F.lit(PATTERN), F.when(F.size(words) > 0, name).otherwise(""))
+
+
 def signs(text: Column) -> Column:
     return F.filter(F.split(text, ""), lambda sign: sign != "")
 
@@ -126,10 +144,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     place of the entities, and ``kinds``, the kind of each replaced entity in
     the order of the text.  ``key`` decides the surrogates; keep it secret.
     Phone and card numbers are the same entity however they are grouped, other
-    entities whatever their capitals.  Null and empty texts stay as they are.
+    entities whatever their capitals.  The words of a titled name are replaced
+    wherever the same text has them with a capital, with or without the title;
+    initials stay.  Null and empty texts stay as they are.
     """
     packed = pack(docs).withColumn("row", F.xxhash64("doc.text"))
-    every = F.regexp_extract_all(F.col("doc.text"), F.lit(PATTERN), F.lit(0))
+    every = F.regexp_extract_all(F.col("doc.text"), pattern_for(F.col("doc.text")), F.lit(0))
     found = stage(packed.select("row", every.alias("found")).filter(F.size("found") > 0), "personal-data")
     found = found.dropDuplicates(["row"]).select("row", F.posexplode("found").alias("place", "value"))
     found = found.withColumn("kind", kind_of(F.col("value")))
@@ -141,7 +161,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced = replaced.groupBy(F.col("row").alias("found_row")).agg(
         F.array_sort(F.collect_list("entity")).alias("entities"))
 
-    gaps = F.split(F.col("doc.text"), PATTERN, -1)
+    gaps = F.split(F.col("doc.text"), pattern_for(F.col("doc.text")), -1)
     rebuilt = F.array_join(F.zip_with(gaps, F.col("entities.new"), lambda gap, entity: F.concat(
         gap, F.coalesce(entity, F.lit("")))), "")
     return packed.join(replaced, F.col("row") == F.col("found_row"), "left").select(

@@ -232,6 +232,34 @@ def test_surrogates_keep_kind_and_identity(spark, no_docs):
     assert replace_personal_data(no_docs, "key").count() == 0
 
 
+def surrogate_texts(spark, texts):
+    from tallyspark.llm.pii import replace_personal_data
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    new = {r["doc_id"]: r["text"] for r in replace_personal_data(df, "key").select("doc.doc_id", "text").collect()}
+    return [new[i] for i in range(len(texts))]
+
+
+def test_whole_names_are_replaced_wherever_they_stand(spark):
+    # The people are made up for this test.
+    texts = ["Mrs Maria Keller called. Keller left, and KELLER's car too; the keller stays.", "Mrs Anna Maria Keller",
+             "Mr O'Brien's house. O'Brien sold it.", "Mr KELLER", "Frau Müller-Schmidt kam. Schmidt ging.",
+             "Herr Dr. Jan van der Berg and Mr J. Lindt", "Keller without a title.", "I met Mr Keller. Then I left. Then it rained."]
+    new = surrogate_texts(spark, texts)
+    keller = new[3].removeprefix("Mr ").capitalize()
+    assert keller != "Keller"
+    maria = new[0].split()[1]
+    assert new[0] == f"Mrs {maria} {keller} called. {keller} left, and {keller.upper()}'s car too; the keller stays."
+    assert new[1].split()[2:] == [maria, keller] and new[1].split()[1] != "Anna" and maria != "Maria"
+    brien = new[2].split("'s ")[0].removeprefix("Mr ")
+    assert new[2] == f"Mr {brien}'s house. {brien} sold it." and "Brien" not in brien
+    double = new[4].split()[1].split("-")
+    assert new[4] == f"Frau {'-'.join(double)} kam. {double[1]} ging." and not {"Müller", "Schmidt"} & set(double)
+    assert new[5].startswith("Herr Dr. ") and " van der " in new[5]
+    assert not {"Jan", "Berg", "Lindt"} & set(new[5].split())
+    assert new[6] == texts[6] and new[7] == texts[7].replace("Keller", keller)
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_tiny):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     result = corpus_pipeline.run(spark, sf_tiny)
