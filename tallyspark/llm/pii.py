@@ -21,7 +21,7 @@ TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|S
 #: Kinds of entities with the patterns that find them, the most specific first.
 KINDS = {
     "email": r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-f]{32,}+(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])\d{1,3}(?:\.\d{1,3}){3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![0-9])",
@@ -109,12 +109,14 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
 
 def written_like(value: Column, kind: Column, new: Column) -> Column:
     """The surrogate with the grouping and the capitals of the place where the entity stood."""
+    capitals = (kind == "secret") & value.rlike("[A-F]") & ~value.rlike("[a-f]")
+
     def sign(old: Column, i: Column) -> Column:
         before = F.substring(value, F.lit(1), i)
         at = F.when(kind.isin(NUMBERS), F.length(F.regexp_replace(before, r"\D", ""))).otherwise(i)
         now = F.substring(new, at + 1, F.lit(1))
         now = F.when(kind.isin(NUMBERS) & ~old.rlike(r"\d"), old).otherwise(now)
-        return F.when(old.rlike(r"\p{Lu}"), F.upper(now)).otherwise(now)
+        return F.when(old.rlike(r"\p{Lu}") | capitals, F.upper(now)).otherwise(now)
 
     digits = F.when(kind.isin(NUMBERS), F.length(F.regexp_replace(value, r"\D", ""))).otherwise(F.length(value))
     rest = F.substring(new, digits + 1, F.length(new))

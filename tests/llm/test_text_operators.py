@@ -260,6 +260,13 @@ def test_whole_names_are_replaced_wherever_they_stand(spark):
     assert new[6] == texts[6] and new[7] == texts[7].replace("Keller", keller)
 
 
+def test_secrets_in_capitals_are_replaced_in_capitals(spark):
+    # The secret is made up for this test.
+    secret = "9233a8ec" * 5
+    small, large = surrogate_texts(spark, [f"token = {secret}", f"TOKEN = {secret.upper()}"])
+    assert small != f"token = {secret}" and large == small.upper()
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_tiny):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     result = corpus_pipeline.run(spark, sf_tiny)
