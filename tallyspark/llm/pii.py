@@ -18,15 +18,20 @@ from tallyspark.llm.common import pack, stage
 #: Titles before a name.
 TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Don|Doña"
           "|Господин|Госпожа|Κύριος|Κυρία")
+#: Numbers that may follow a phone number and are no part of it.
+IP = r"\d{1,3}(?:\.\d{1,3}){3}(?![0-9]|\.[0-9])"
+CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![0-9])"
+ID_NUMBER = r"\d{3}-\d{2}-\d{4}(?![0-9-])"
 #: Kinds of entities with the patterns that find them, the most specific first.
 KINDS = {
     "email": r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
-    "ip": r"(?<![0-9.])\d{1,3}(?:\.\d{1,3}){3}(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![0-9])",
-    "id_number": r"(?<![0-9-])\d{3}-\d{2}-\d{4}(?![0-9-])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?![0-9])"
+    "ip": rf"(?<![0-9.]){IP}",
+    "card": rf"(?<![0-9]){CARD}",
+    "id_number": rf"(?<![0-9-]){ID_NUMBER}",
+    "phone": r"(?<![0-9A-Za-z])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})"
+             rf"(?:[ .-](?!{IP}|{CARD}(?![ -]\d{{4}})|{ID_NUMBER})\d{{2,4}}){{2,4}}(?![0-9])"
              r"|\+\d{8,15}(?![0-9])",
 }
 PATTERN = "|".join(KINDS.values())

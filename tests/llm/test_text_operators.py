@@ -267,6 +267,14 @@ def test_secrets_in_capitals_are_replaced_in_capitals(spark):
     assert small != f"token = {secret}" and large == small.upper()
 
 
+def test_a_phone_number_ends_where_the_next_number_starts(spark):
+    # All numbers are made up for this test.
+    phone, others = "+1 (826) 555-4081", ["190.137.223.204", "4866 5134 6024 7791", "219-09-9999"]
+    alone, *new = surrogate_texts(spark, [phone, *others, *[f"{phone} {x}" for x in others]])
+    assert alone != phone and not set(new) & set(others)
+    assert new[3:] == [f"{alone} {x}" for x in new[:3]]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_tiny):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     result = corpus_pipeline.run(spark, sf_tiny)
