@@ -176,8 +176,7 @@ def tag_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some documents; one
     that has both counts as toxic.  If it labels more than ``FIT_ROWS``
     documents, about so many are picked by the hash of their id to fit on.  Of
-    texts with the same least sentence hash, which are nearly always copies,
-    one counts as evidence.
+    equal texts one counts as evidence.
 
     Returns ``doc`` (the input row as a struct) and ``tagged``: ``score``, the
     highest probability of a toxic token, and ``spans``, the places in the text
@@ -192,8 +191,7 @@ def tag_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
     labelled = stage(docs.filter("text is not null").select("doc_id", "text").join(
         F.broadcast(picked), "doc_id"), "labelled-texts")
     rows = labelled.groupBy("toxic").count().collect()
-    least = F.array_min(F.transform(F.split("text", r"[.\n]+"), lambda x: F.xxhash64(x)))
-    varied = labelled.select("text", "toxic", least.alias("least")).dropDuplicates(["least", "toxic"])
+    varied = labelled.select("text", "toxic", F.xxhash64("text").alias("hash")).dropDuplicates(["hash", "toxic"])
     odds = fit_evidence(varied)
     evidence = Evidence(odds)
     examples = [row for kind in rows for row in labelled.filter(F.col("toxic") == kind["toxic"]).filter(

@@ -198,6 +198,16 @@ def test_toxic_words_are_marked(spark):
     assert tag_toxicity(docs, labels.limit(0)).agg(F.max("tagged.score")).first()[0] == 0
 
 
+def test_different_texts_with_a_common_sentence_all_count(spark):
+    from tallyspark.llm.toxicity import tag_toxicity
+
+    texts = [(i, f"Same start. {prose(i, 9)} {'vile' if i % 4 == 0 else 'kind'}ness.") for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in tag_toxicity(docs, labels).select("doc.doc_id", "tagged.score").collect()}
+    assert all((score >= 0.7) == (i % 4 == 0) for i, score in scores.items())
+
+
 def test_longest_url_rule_wins(spark):
     from tallyspark.llm.queries import URL_RULES
     from tallyspark.llm.url_filter import judge_urls
