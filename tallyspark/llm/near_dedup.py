@@ -32,6 +32,8 @@ SIMILAR = 85
 SKETCH = 32
 #: Consecutive retained values that make up the key of an inverted list.
 RUN = 3
+#: Up to this many shingles, runs of one value less are keys too: a set of 5 and 4 of them may share no longer one.
+SMALL_SET = 5
 #: Estimated percentage from which a pair is verified; linked pairs fall below about once in a million.
 ESTIMATE = 50
 #: Lists up to this length are joined pair by pair; longer ones go block by block.
@@ -202,8 +204,11 @@ def compare_blocks(rows: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np
 
 def sketch_links(sketches: DataFrame) -> DataFrame:
     """Pairs of (id, sketch) rows whose sketches overlap enough, or links that connect them."""
-    runs = F.transform(F.sequence(F.lit(0), F.size("sketch") - RUN), lambda i: F.xxhash64(
-        *[F.get("sketch", i + n) for n in range(RUN)]))
+    def runs_of(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size("sketch") - length), lambda i: F.xxhash64(
+            *[F.get("sketch", i + n) for n in range(length)]))
+
+    runs = F.when(F.size("sketch") <= SMALL_SET, F.concat(runs_of(RUN), runs_of(RUN - 1))).otherwise(runs_of(RUN))
     lists = sketches.select("id", F.explode(F.array_distinct(runs)).alias("run"))
     lengths = stage(lists.groupBy("run").agg(F.count("*").alias("length"), F.min("id").alias("hub"))
                     .filter("length > 1"), "list-lengths")

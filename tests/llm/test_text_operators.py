@@ -99,6 +99,15 @@ def test_near_duplicates_in_groups_of_many_blocks(spark, monkeypatch):
     assert len(check_near_duplicates(spark.createDataFrame(rows, DOCS), rows)) == 2
 
 
+def test_short_texts_and_their_shortened_copies_are_near_duplicates(spark):
+    from tallyspark.llm.near_dedup import near_duplicates
+
+    texts = [prose(1000 + i, 9) for i in range(40)]
+    rows = [(2 * i + n, text.rsplit(" ", n)[0]) for i, text in enumerate(texts) for n in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 @pytest.mark.parametrize("shared", [20_000, 1])
 def test_repeated_text_matches_brute_force(docs, no_docs, rows, shared, monkeypatch):
     from tallyspark.llm import suffix_dedup
