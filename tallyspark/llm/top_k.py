@@ -96,8 +96,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "ve
     """The ``k`` other vectors with the highest inner product for each query row.
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
-    id.  A query's own id is no candidate for it; a query id that repeats is
-    answered once for each different neighbour.  Rows with a null id, a null
+    id.  A query's own id is no candidate for it.  An id that repeats, as a query
+    or as a neighbour, counts once, with its best score.  Rows with a null id, a null
     vector or a null or non-finite component take no part.  With fewer than
     ``k`` candidates all are returned.
     """
@@ -119,14 +119,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "ve
                 height = max(len(table), len(query_table))
                 table, query_table = (np.pad(x, ((0, height - len(x)), (0, 0))) for x in (table, query_table))
                 tails, query_tails = remaining(table), remaining(query_table)
+                # The k best ids are among so many best columns, however often an id repeats.
+                most = k * int(np.unique(ids, return_counts=True)[1].max())
                 for i, query_id in enumerate(query_ids.tolist()):
                     old_ids, old = found.get(query_id, (ids[:0], np.zeros(0)))
                     least = old[-1] if len(old) == k else -np.inf
-                    alive, scores = best(query_table[:, i], query_tails[:, i], table, tails, k, least,
+                    alive, scores = best(query_table[:, i], query_tails[:, i], table, tails, most, least,
                                          np.flatnonzero(ids != query_id))
                     if len(alive):
                         new_ids, scores = np.append(old_ids, ids[alive]), np.append(old, scores)
-                        order = np.lexsort((new_ids, -scores))[:k]
+                        order = np.lexsort((new_ids, -scores))
+                        _, first = np.unique(new_ids[order], return_index=True)
+                        order = order[np.sort(first)[:k]]
                         found[query_id] = new_ids[order], scores[order]
         if found:
             yield pa.RecordBatch.from_arrays([
@@ -136,6 +140,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "ve
             ], names=["query_id", "vec_id", "score"])
 
     pairs = candidates.crossJoin(queries).mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    pairs = pairs.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

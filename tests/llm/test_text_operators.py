@@ -166,6 +166,16 @@ def test_top_k_matches_all_products(spark):
     assert top_k(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_k_names_each_neighbour_of_a_repeated_id_once(spark):
+    from tallyspark.llm.top_k import top_k
+
+    vectors = [(0, [1.0]), (0, [1.0]), *[(i, [float(i)]) for i in range(1, 10)], *[(9, [9.0])] * 6]
+    df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>")
+    for parts in (1, 4):
+        found = top_k(df.repartition(parts), F.col("vec_id") == 0).orderBy("rank").collect()
+        assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 5)]
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, no_docs):
     from tallyspark.llm.decontamination import benchmark_hits
 
