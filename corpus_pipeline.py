@@ -24,8 +24,13 @@ SIMILAR = 80
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose language can be told, and note it where it is missing."""
-    guessed = identify_languages(docs, F.lit(True)).filter(F.col("guess.lang") != UNKNOWN)
+    """Keep the documents whose language can be told, and note it where it is missing.
+
+    With no labelled text to learn languages from, all documents with letters stay.
+    """
+    nothing_known = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty()
+    told = F.col("doc.text").rlike(r"\p{L}") if nothing_known else F.col("guess.lang") != UNKNOWN
+    guessed = identify_languages(docs, F.lit(True)).filter(told)
     return unpack(guessed, lang=F.coalesce("doc.lang", "guess.lang"))
 
 

@@ -308,3 +308,10 @@ def test_pipeline_keeps_clean_documents(spark, sf_tiny):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     result = corpus_pipeline.run(spark, sf_tiny)
     assert result.filter("round_trip").count() == result.count() > 150
+
+
+def test_pipeline_keeps_documents_without_any_language_label(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)],
+                                 "doc_id bigint, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [(1, "some words", "und")]
