@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyspark.llm.byte_bpe import encode_documents
 from tallyspark.llm.common import read_table
 from tallyspark.llm.decontamination import benchmark_hits
+from tallyspark.llm.fill_middle import check_restoration, rearrange
 from tallyspark.llm.language_id import identify_languages
 from tallyspark.llm.line_dedup import drop_repeated_lines
 from tallyspark.llm.near_dedup import near_duplicates
 from tallyspark.llm.pii import replace_personal_data
+from tallyspark.llm.speculative_bpe import encode_texts
 from tallyspark.llm.suffix_dedup import remove_repeated_text
 from tallyspark.llm.top_k import top_k
 from tallyspark.llm.toxicity import tag_toxicity
@@ -21,6 +23,8 @@ from tallyspark.llm.url_filter import judge_urls
 
 #: The rank file in the tokenizer folder that the environment names.
 RANKS = "byte_bpe_multi_50k.tiktoken"
+#: The tokenizer with merge rules in the same folder.
+TOKENIZER = "byte_bpe_50k.json"
 
 #: Host, path prefix and verdict of the listed URLs.
 URL_RULES = [
@@ -107,3 +111,17 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     replaced = replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"),
                                      SURROGATE_KEY)
     return replaced.select("doc.doc_id", "text", F.size("kinds").alias("n_entities"), "kinds")
+
+
+def merge_rule_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: number of tokens by the merge rules, digest of their ids, digest of the text they decode to."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file)
+    return encoded.select(
+        "doc.doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("encoded.decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how it is rearranged for filling in the middle, and digests of the result and of its restoration."""
+    return check_restoration(rearrange(read_table(spark, folder, "documents")))
