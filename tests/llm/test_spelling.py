@@ -1,10 +1,10 @@
-"""Spelling variants against a comparison of all pairs of words."""
+"""Spelling variants against a comparison of words that share a part."""
 
 from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -20,13 +20,19 @@ def near(a: str, b: str) -> bool:
 
 
 def expected(texts: list[str | None], min_chars: int = 7, min_count: int = 2, ratio: int = 10) -> dict[str, tuple]:
-    """word: (form, root, n, n_near, form_n), by comparing every word with every other one."""
+    """word: (form, root, n, n_near, form_n), by comparing every word with all that share it or a part without one letter."""
     words = Counter(word for text in texts for word in re.findall(
         "[A-Za-zÀ-ÿ]+", (text or "").encode().lower().decode()))
     words = {word: n for word, n in words.items() if len(word) >= min_chars and n >= min_count}
+    parts = {word: {word, *(word[:i] + word[i + 1:] for i in range(len(word)))} for word in words}
+    sharing = defaultdict(set)
+    for word in words:
+        for part in parts[word]:
+            sharing[part].add(word)
     forms, counts = {}, {}
     for word, n in words.items():
-        others = sorted((-words[other], other) for other in words if near(word, other))
+        others = sorted((-words[other], other) for other in set().union(*map(sharing.get, parts[word]))
+                        if near(word, other))
         counts[word] = len(others)
         if others and -others[0][0] >= ratio * n:
             forms[word] = others[0][1]
