@@ -27,9 +27,10 @@ from tallyspark.llm.common import pack
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before a visible character always starts a pre-token.
 BOUNDARY = re.compile(r"(?= \S)")
-#: Characters of text that are encoded together, and that each of a worker's two caches may hold.
+#: Characters of text that are encoded together.
 TOGETHER = 2_000_000
-CACHED = 4_000_000
+#: Rough bytes that each of a worker's two caches may hold, and what an entry takes besides its characters.
+CACHED, ENTRY = 80_000_000, 200
 
 ENCODED = "struct<ids: binary, n_tokens: bigint, decoded: binary>"
 
@@ -74,14 +75,17 @@ class ByteBpe:
     def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
         if self.cached > CACHED:
             self.recent, self.older, self.cached = {}, self.recent, 0
-        new = set().union(*texts) - self.recent.keys()
-        known = new & self.older.keys()
-        self.recent.update((piece, self.older[piece]) for piece in known)
-        missing = list(new - known)
+        new = set().union(*texts).difference(self.recent)
+        self.recent.update((piece, self.older[piece]) for piece in new if piece in self.older)
+        missing = [piece for piece in new if piece not in self.older]
         self.recent.update(zip(missing, self.merge([[x.encode() for x in self.split(piece)] for piece in missing])))
-        self.cached += sum(map(len, new))
+        self.cached += sum(map(len, new)) + ENTRY * len(new)
         return [b"".join(map(self.recent.__getitem__, pieces)) for pieces in texts]
 
+    def forget(self) -> None:
+        """Free what is remembered of texts."""
+        self.recent, self.older, self.cached = {}, {}, 0
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
@@ -148,9 +152,18 @@ class ByteBpe:
             start = end
 
 
+#: The rank tables that a worker read last; the next task of the worker finds them here.
 _loaded: dict[int, ByteBpe] = {}
 
 
+def loaded(rank_lines: bytes) -> ByteBpe:
+    key = hash(rank_lines)
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = ByteBpe(rank_lines)
+    return _loaded[key]
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """Encode every whole ``text`` and decode the ids again.
 
@@ -162,19 +175,19 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     with open(rank_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    key = hash(ranks.value)
 
     @arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
-        if key not in _loaded:
-            _loaded.clear()
-            _loaded[key] = ByteBpe(ranks.value)
-        bpe = _loaded[key]
-        ids = list(bpe.encode(text.as_py() or "" for text in texts))
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-             pa.array([bpe.decode(x) for x in ids], pa.binary())],
-            names=["ids", "n_tokens", "decoded"])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = loaded(ranks.value)
+        try:
+            for texts in batches:
+                ids = list(bpe.encode(text.as_py() or "" for text in texts))
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                     pa.array(map(bpe.decode, ids), pa.binary())],
+                    names=["ids", "n_tokens", "decoded"])
+        finally:
+            bpe.forget()
 
     return pack(docs).select("doc", encode(F.col("doc.text")).alias("encoded"))
 
@@ -189,7 +202,7 @@ def decode_ids(tokens: DataFrame, rank_file: str) -> DataFrame:
 
     @arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = ByteBpe(ranks.value)
+        bpe = loaded(ranks.value)
         return pa.array([None if x is None else bpe.decode(x).decode("utf-8", "replace")
                          for x in ids.to_pylist()], pa.string())
 

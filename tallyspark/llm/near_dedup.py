@@ -1,10 +1,14 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles, and a document's sketch holds its
-``SKETCH`` smallest ones.  Inverted lists over runs of retained values bring
-overlapping sketches together; the share of common values in the sketch of the
-union estimates the similarity and drops the clear misses.  What is left forms
-groups of candidates, inside which the full shingle sets decide exactly.
+``SKETCH`` smallest ones.  Inverted lists of retained values bring overlapping
+sketches together; the share of common values in the sketch of the union
+estimates the similarity and drops the clear misses.  What is left forms groups
+of candidates, inside which the full shingle sets decide exactly.
+
+Two sketches that share half of their values share one of the rarer half of each,
+so only those have lists.  Documents that have no more than a common passage, a
+licence or a footer, never meet: its values are the most frequent ones.
 
 Documents with equal sets are one class from the start.  Long lists and large
 groups are cut into blocks, and each pair of blocks is a piece of work of its
@@ -30,15 +34,17 @@ from tallyspark.llm.components import components
 WORDS = 5
 SIMILAR = 85
 SKETCH = 32
-#: Consecutive retained values that make up the key of an inverted list.
-RUN = 3
-#: Up to this many shingles, runs of one value less are keys too: a set of 5 and 4 of them may share no longer one.
-SMALL_SET = 5
+#: Retained values are counted by this many buckets of their last bits, which tells the frequent ones well enough.
+BUCKETS = 1 << 20
 #: Estimated percentage from which a pair is verified; linked pairs fall below about once in a million.
 ESTIMATE = 50
 #: Lists up to this length are joined pair by pair; longer ones go block by block.
 SHORT_LIST = 24
-BLOCK = 64
+#: Sets of a block, and bytes of its sets unless that leaves fewer than the hubs of a group.
+BLOCK = 512
+BLOCK_BYTES = 16_000_000
+#: Members of a group that are compared with all others first.
+HUBS = 64
 
 SETS = "doc_id bigint, n_shingles bigint, set_hi bigint, set_lo bigint, sketch array<bigint>"
 LINKS = "a bigint, b bigint"
@@ -135,50 +141,59 @@ class Links:
         return [(x, self.root(x)) for x in list(self.parent) if self.root(x) != x]
 
 
-def in_blocks(rows: DataFrame, key: str, size: Column, first: bool = False) -> DataFrame:
-    """Deal the rows of each key into blocks, and give every pair of blocks its own copy of its rows.
+def in_blocks(rows: DataFrame, key: str, block: Column) -> DataFrame:
+    """Deal the sets of each key into blocks of ``block`` sets, so that every ``minor`` set meets all sets.
+
+    Each pair of a block of the ``minors`` minor sets and a block of all ``size``
+    sets gets its own copies.  With few minor sets that is about one copy of a
+    row, however large the key is; larger keys get larger blocks, so it is never
+    more than the square root of a key's rows.
+    """
+    block = F.greatest(block, F.sqrt("size"))
+    rows = rows.withColumns({"is": F.ceil(F.col("minors") / block).cast("int"),
+                             "js": F.ceil(F.col("size") / block).cast("int")})
+    i, j = F.pmod(F.xxhash64("id", F.lit("minor")), "is").cast("int"), F.pmod(F.xxhash64("id"), "js").cast("int")
+
+    def cells(of: str, cell: Callable[[Column], tuple[Column, Column, Column, Column]]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(of) - 1), lambda x: F.struct(*[
+            value.alias(name) for name, value in zip(("i", "j", "left", "right"), cell(x))]))
+
+    met = cells("is", lambda x: (x, j, F.col("minor") & (x == i), F.lit(True)))
+    meets = F.filter(cells("js", lambda x: (i, x, F.lit(True), F.lit(False))), lambda cell: cell["j"] != j)
+    every = F.when(F.col("minor"), F.concat(met, meets)).otherwise(met)
+    return rows.select(F.col(key).alias("key"), "label", "set", F.explode(every).alias("cell")).select(
+        "key", "cell.i", "cell.j", "cell.left", "cell.right", "label", "set")
+
 
-    A row of block ``i`` goes to the pairs (i, j) and (j, i) with the smaller
-    number first.  Large keys get larger blocks, so copies grow with the square
-    root of a key's rows.  Links name the ``label`` of a row.  ``first`` keeps
-    to the pairs of block 0 with all blocks and of each block with itself, which
-    takes about three copies of a row, however large the key is.
+def in_parts(members: DataFrame, key: str, links: DataFrame) -> DataFrame:
+    """The members of all keys that ``links`` leave in several parts, each with the label of its part.
+
+    All but the largest part of a key are ``minor``.
     """
-    blocks = F.ceil(size / F.greatest(F.lit(BLOCK), F.sqrt(size))).cast("int")
-    rows = rows.withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("id"), blocks).cast("int")})
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    if first:
-        others = F.when(F.col("own") > 0, F.array(F.lit(0), "own")).otherwise(others)
-    return rows.select(key, "label", "set", "own", F.explode(others).alias("other")).select(
-        F.col(key).alias("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        "own", "label", "set")
-
-
-def with_labels(members: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """The members of all keys that ``links`` leave in several parts, each with the label of its part."""
     found = components(links)
     members = members.join(found, F.col("id") == F.col("node"), "left").withColumn(
         "label", F.coalesce("component", "id")).drop("node", "component")
     members = stage(members, "labelled-members")
-    parted = members.groupBy(key).agg(F.min("label").alias("least"), F.max("label").alias("most"))
-    return members.join(stage(parted.filter("least < most").select(key), "parted"), key, "left_semi")
+    parts = members.groupBy(key, "label").agg(F.count("*").alias("n"))
+    keys = parts.groupBy(key).agg(F.max(F.struct("n", "label")).alias("major"), F.sum("n").alias("size"))
+    keys = stage(keys.filter("major.n < size").select(
+        key, "size", F.col("major.label").alias("major"), (F.col("size") - F.col("major.n")).alias("minors")), "parted")
+    return members.join(keys, key).withColumn("minor", F.col("label") != F.col("major")).drop("major")
 
 
 def compare_blocks(rows: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Compare all sets in each pair of blocks; returns links that connect what ``linked`` accepts."""
-
-    def compare(own: list[int], ids: list[int], sets: list[bytes]) -> Iterator[tuple[int, int]]:
-        order = sorted(range(len(ids)), key=lambda x: own[x])
-        ids, sets = [ids[x] for x in order], [np.frombuffer(sets[x], np.int64) for x in order]
-        first = sum(x == min(own) for x in own)
-        start = 0 if first == len(ids) else first
-        common = overlaps(sets[:first], sets[start:])
+    """Compare the left with the right sets in each pair of blocks; returns links that connect what ``linked`` accepts."""
+
+    def compare(is_left: list[bool], is_right: list[bool], ids: list[int], sets: list[bytes]) -> Iterator[tuple[int, int]]:
+        sets = [np.frombuffer(x, np.int64) for x in sets]
+        left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
         sizes = np.array([len(x) for x in sets])
-        a, b = np.nonzero(linked(common, sizes[:first, None], sizes[None, start:]))
-        return ((ids[x], ids[y]) for x, y in zip(a.tolist(), (b + start).tolist()))
+        common = overlaps([sets[x] for x in left], [sets[x] for x in right])
+        a, b = np.nonzero(linked(common, sizes[left][:, None], sizes[right][None, :]))
+        return ((ids[x], ids[y]) for x, y in zip(left[a].tolist(), right[b].tolist()))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, group, rows = Links(), None, ([], [], [])
+        found, group, rows = Links(), None, ([], [], [], [])
 
         def finish() -> None:
             if len(rows[0]) > 1:
@@ -188,7 +203,7 @@ def compare_blocks(rows: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np
 
         for batch in batches:
             keys = zip(*[batch.column(i).to_pylist() for i in range(3)])
-            for key, *row in zip(keys, *[batch.column(i).to_pylist() for i in range(3, 6)]):
+            for key, *row in zip(keys, *[batch.column(i).to_pylist() for i in range(3, 7)]):
                 if key != group:
                     finish()
                     group = key
@@ -202,21 +217,40 @@ def compare_blocks(rows: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np
     return (rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(links, LINKS))
 
 
+def rarer_values(sketches: DataFrame) -> Column:
+    """The retained values of each sketch without its most frequent ones.
+
+    Enough stay that two sketches with ``ESTIMATE`` percent in common share one.
+    """
+    buckets = F.transform("sketch", lambda value: value.bitwiseAND(F.lit(BUCKETS - 1)))
+    frequent = sketches.select(F.explode(buckets).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > SHORT_LIST)
+    frequent = frequent.toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[frequent["bucket"].to_numpy()] = frequent["n"].to_numpy()
+    counts = sketches.sparkSession.sparkContext.broadcast(counts)
+
+    @arrow_udf("array<bigint>")
+    def rarer(sketches: pa.Array) -> pa.Array:
+        values, sizes = sketches.flatten().to_numpy(), sketches.value_lengths().to_numpy()
+        order = np.lexsort((values, counts.value[values & BUCKETS - 1], np.repeat(np.arange(len(sizes)), sizes)))
+        kept = sizes - -(-sizes * ESTIMATE // 100) + 1
+        place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        offsets = np.append(0, np.cumsum(kept)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[order[place < np.repeat(kept, sizes)]]))
+
+    return rarer("sketch")
+
+
 def sketch_links(sketches: DataFrame) -> DataFrame:
     """Pairs of (id, sketch) rows whose sketches overlap enough, or links that connect them."""
-    def runs_of(length: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size("sketch") - length), lambda i: F.xxhash64(
-            *[F.get("sketch", i + n) for n in range(length)]))
-
-    runs = F.when(F.size("sketch") <= SMALL_SET, F.concat(runs_of(RUN), runs_of(RUN - 1))).otherwise(runs_of(RUN))
-    lists = sketches.select("id", F.explode(F.array_distinct(runs)).alias("run"))
-    lengths = stage(lists.groupBy("run").agg(F.count("*").alias("length"), F.min("id").alias("hub"))
+    lists = sketches.select("id", rarer_values(sketches).alias("values")).select("id", F.explode("values").alias("value"))
+    lengths = stage(lists.groupBy("value").agg(F.count("*").alias("length"), F.min("id").alias("hub"))
                     .filter("length > 1"), "list-lengths")
-    lists = stage(lists.join(lengths, "run"), "inverted-lists")
+    lists = stage(lists.join(lengths, "value"), "inverted-lists")
 
     short = lists.filter(F.col("length") <= SHORT_LIST)
-    pairs = short.select("run", F.col("id").alias("a")).join(
-        short.select("run", F.col("id").alias("b")), "run").filter("a < b").select("a", "b")
+    pairs = short.select("value", F.col("id").alias("a")).join(
+        short.select("value", F.col("id").alias("b")), "value").filter("a < b").select("a", "b")
     long = lists.filter(F.col("length") > SHORT_LIST)
     pairs = pairs.union(long.filter("id > hub").select("hub", "id")).distinct()
     pairs = pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a").join(
@@ -232,8 +266,8 @@ def sketch_links(sketches: DataFrame) -> DataFrame:
     def pack(sketches: pa.Array) -> pa.Array:
         return pa.array([x.values.to_numpy().tobytes() for x in sketches], pa.binary())
 
-    long = with_labels(long, "run", pairs).join(sketches, "id").withColumn("set", pack("sketch"))
-    return pairs.union(compare_blocks(in_blocks(long, "run", F.col("length")), may_link))
+    long = in_parts(long.select("value", "id"), "value", pairs).join(sketches, "id").withColumn("set", pack("sketch"))
+    return pairs.union(compare_blocks(in_blocks(long, "value", F.lit(BLOCK)), may_link))
 
 
 def exact_links(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
@@ -242,24 +276,27 @@ def exact_links(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingles(text.as_py() or b"", hashes).tobytes() for text in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())],
-                                             names=["group", "id", "size", "set"])
+            sets = [shingles(text.as_py() or b"", hashes).tobytes() for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())],
+                                             names=["group", "id", "set"])
 
     def alike(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return 100 * common.astype(np.int64) >= similar * (left + right - common.astype(np.int64))
 
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
-    groups = stage(groups.join(stage(sizes, "group-sizes"), "group"), "candidate-groups")
     # A merge join at every size: the plan that large inputs need is the one that small inputs test.
-    members = docs.hint("merge").join(groups, F.col("doc_id") == F.col("id")).select("group", "id", "size", "text")
-    sets = stage(members.mapInArrow(full_sets, "group bigint, id bigint, size bigint, set binary"), "full-sets")
-    # The first block of a group meets every other one; the rest is only needed where that leaves parts.
-    first = in_blocks(sets.withColumn("label", F.col("id")), "group", F.col("size"), first=True)
-    links = stage(compare_blocks(first, alike), "first-links")
-    parted = with_labels(groups.filter(F.col("size") > BLOCK), "group", links).select("group", "id", "label").distinct()
-    rest = in_blocks(sets.join(parted, ["group", "id"]), "group", F.col("size")).filter("i > 0 and i < j")
-    return links.union(compare_blocks(rest, alike))
+    members = docs.hint("merge").join(groups, F.col("doc_id") == F.col("id")).select("group", "id", "text")
+    sets = stage(members.mapInArrow(full_sets, "group bigint, id bigint, set binary"), "full-sets")
+    sizes = sets.groupBy("group").agg(F.count("*").alias("size"), F.avg(F.length("set")).alias("bytes"))
+    block = F.greatest(F.lit(HUBS), F.least(F.lit(BLOCK), F.lit(BLOCK_BYTES) / F.col("bytes")))
+    sizes = stage(sizes.withColumn("block", block), "group-sizes")
+    # A few hubs of each group meet all members; the rest is only needed where that leaves parts.
+    hubs = F.ceil(F.col("size") / HUBS)
+    first = sets.join(sizes, "group").withColumns({
+        "label": F.col("id"), "minor": F.pmod(F.xxhash64("id", F.lit("hub")), hubs) == 0, "minors": F.lit(1)})
+    links = stage(compare_blocks(in_blocks(first, "group", F.col("block")), alike), "first-links")
+    large = sets.join(sizes.filter(F.col("size") > HUBS).select("group", "block"), "group")
+    rest = in_parts(large.select("group", "id", "block").distinct(), "group", links)
+    return links.union(compare_blocks(in_blocks(rest.join(sets, ["group", "id"]), "group", F.col("block")), alike))
 
 
 def near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:

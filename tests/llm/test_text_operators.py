@@ -148,6 +148,10 @@ def test_bpe_round_trip_and_reference_ids(docs, no_docs, rows, monkeypatch):
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
         assert row["n_tokens"] == len(reference.encode_ordinary(row["text"] or ""))
     assert byte_bpe.encode_documents(no_docs, path).count() == 0
+    stored = byte_bpe.encode_documents(docs, path).select("doc.doc_id", F.when(
+        F.col("doc.text").isNotNull(), F.col("encoded.ids")).alias("ids"))
+    decoded = byte_bpe.decode_ids(stored, path).select("doc.doc_id", "text").collect()
+    assert {r["doc_id"]: r["text"] for r in decoded} == {doc_id: text for doc_id, text, *_ in rows}
 
 
 def test_top_k_matches_all_products(spark):
