@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tallyspark.llm.common import pack
+from tallyspark.llm.common import pack, tidy
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before a visible character always starts a pre-token.
@@ -177,6 +177,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     @arrow_udf(ENCODED)
+    @tidy
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = loaded(ranks.value)
         try:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tallyspark.llm.common import pack, stage
+from tallyspark.llm.common import each_batch, pack, stage
 
 SEED = 5
 COVERAGE = 0.5
@@ -114,6 +114,7 @@ def finder(index: Broadcast, coverage: float):
     """A column function from texts to the hits of one block of items."""
 
     @arrow_udf(HITS)
+    @each_batch
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([index.value.hits(text.as_py() or "", coverage) for text in texts],
                         pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())])))

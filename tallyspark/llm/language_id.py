@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tallyspark.llm.common import pack
+from tallyspark.llm.common import each_batch, pack, tidy
 
 BUCKETS = 1 << 16
 SMOOTHING = 0.5
@@ -67,6 +67,7 @@ def chunks(texts: list[str]) -> Iterator[list[str]]:
 def fit_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the probability of each trigram bucket in each, over all of (text, lang)."""
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -146,6 +147,7 @@ def identify_languages(docs: DataFrame, labelled: Column, lang_column: str = "la
     model = docs.sparkSession.sparkContext.broadcast(table)
 
     @arrow_udf(GUESS)
+    @each_batch
     def guess(texts: pa.Array) -> pa.Array:
         rows = []
         for part in chunks([text or "" for text in texts.to_pylist()]):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tallyspark.llm.common import pack, stage
+from tallyspark.llm.common import pack, stage, tidy
 from tallyspark.session import new_work_dir
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -38,6 +38,7 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     case; keys under ``min_chars`` characters are left out.
     """
 
+    @tidy
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, digests, places = [], [], []
@@ -97,6 +98,20 @@ class LineRuns:
             self.add(self.merged(full), level + 1)
 
 
+def without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """The texts without the lines at the places, with their numbers of lines before and dropped."""
+    kept, counts, drops = [], [], []
+    for text, places_ in zip(texts, places):
+        text, gone = text.as_py(), set(places_.as_py() or ())
+        lines = (text or "").split("\n")
+        counts.append(len(lines))
+        drops.append(len(gone))
+        kept.append("\n".join([x for i, x in enumerate(lines) if i not in gone]) if gone else text)
+    return pa.StructArray.from_arrays(
+        [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(drops, pa.int64())],
+        names=["text", "n_lines", "n_dropped"])
+
+
 def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
                         batches: int = BATCHES) -> DataFrame:
     """Drop each line found in ``min_docs`` documents or more, except in the largest ``doc_id``.
@@ -130,17 +145,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
                .agg(F.flatten(F.collect_list("places")).alias("places")))
 
     @arrow_udf(REWRITTEN)
-    def without(texts: pa.Array, places: pa.Array) -> pa.Array:
-        kept, counts, drops = [], [], []
-        for text, places_ in zip(texts, places):
-            text, gone = text.as_py(), set(places_.as_py() or ())
-            lines = (text or "").split("\n")
-            counts.append(len(lines))
-            drops.append(len(gone))
-            kept.append("\n".join([x for i, x in enumerate(lines) if i not in gone]) if gone else text)
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(drops, pa.int64())],
-            names=["text", "n_lines", "n_dropped"])
+    @tidy
+    def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, places in batches:
+            yield without_lines(texts, places)
 
     dropped = dropped.withColumnsRenamed({"doc_id": "dropped_id", "text_hash": "dropped_hash"})
     same = (F.col("doc.doc_id") == F.col("dropped_id")) & (F.col("text_hash") == F.col("dropped_hash"))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tallyspark.llm.common import stage
+from tallyspark.llm.common import each_batch, stage, tidy
 from tallyspark.llm.components import components
 
 WORDS = 5
@@ -80,6 +80,7 @@ def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """Size, 128-bit digest and bottom-k sketch of every document's shingle set."""
 
+    @tidy
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -192,6 +193,7 @@ def compare_blocks(rows: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np
         a, b = np.nonzero(linked(common, sizes[left][:, None], sizes[right][None, :]))
         return ((ids[x], ids[y]) for x, y in zip(left[a].tolist(), right[b].tolist()))
 
+    @tidy
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, group, rows = Links(), None, ([], [], [], [])
 
@@ -230,6 +232,7 @@ def rarer_values(sketches: DataFrame) -> Column:
     counts = sketches.sparkSession.sparkContext.broadcast(counts)
 
     @arrow_udf("array<bigint>")
+    @each_batch
     def rarer(sketches: pa.Array) -> pa.Array:
         values, sizes = sketches.flatten().to_numpy(), sketches.value_lengths().to_numpy()
         order = np.lexsort((values, counts.value[values & BUCKETS - 1], np.repeat(np.arange(len(sizes)), sizes)))
@@ -263,6 +266,7 @@ def sketch_links(sketches: DataFrame) -> DataFrame:
         return 100 * common >= ESTIMATE * np.minimum(SKETCH, left + right - common)
 
     @arrow_udf("binary")
+    @each_batch
     def pack(sketches: pa.Array) -> pa.Array:
         return pa.array([x.values.to_numpy().tobytes() for x in sketches], pa.binary())
 
@@ -273,6 +277,7 @@ def sketch_links(sketches: DataFrame) -> DataFrame:
 def exact_links(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
     """Links between documents of a group whose full shingle sets are at least ``similar`` percent alike."""
 
+    @tidy
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
