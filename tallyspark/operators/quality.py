@@ -77,6 +77,34 @@ def merge_latest(target: DataFrame, updates: DataFrame, key: str = "order_id",
     return latest_versions(target.unionByName(updates.select(*target.columns)), key, version)
 
 
+def row_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks or holds with other values, with ``change`` = added or changed.
+
+    ``key`` is unique in both tables; nulls are equal.
+    """
+    old = before.select(*[F.col(c).alias(f"_key_{c}") for c in key], F.struct(*after.columns).alias("_before"))
+    same_key = [F.col(c) == F.col(f"_key_{c}") for c in key]
+    joined = after.join(old, same_key, "left").where(~F.struct(*after.columns).eqNullSafe(F.col("_before")))
+    return joined.select(*after.columns, F.when(F.col("_before").isNull(), "added").otherwise("changed").alias("change"))
+
+
+def merge_versions(history: DataFrame | None, rows: DataFrame, key: str = "order_id", batch: str = "batch_id",
+                   exported: str = "exported_at") -> DataFrame:
+    """Merge exported ``rows`` into a history with one row per version of a key and its period of validity.
+
+    A row starts a version if it differs from the key's row before it in more
+    than ``batch`` and ``exported``.  ``history`` is an earlier result or None.
+    """
+    values = [c for c in rows.columns if c not in (key, batch, exported)]
+    if history is not None:
+        rows = history.withColumnRenamed("valid_from", exported).select(*rows.columns).unionByName(rows)
+    in_order = Window.partitionBy(key).orderBy(batch)
+    changed = ~F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(in_order))
+    return (rows.withColumn("_starts", changed).where("_starts").select(
+        key, F.row_number().over(in_order).alias("version"), F.col(exported).alias("valid_from"),
+        F.lead(exported).over(in_order).alias("valid_to"), batch, *values))
+
+
 def export_batch_audit(raw: DataFrame, late_days: int = 7) -> DataFrame:
     """Per export batch: rows, exact repeats, unreadable dates, nulls, late and re-sent rows.
 

@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.session import new_work_dir
+
 DEFAULT_ACCURACY = 100_000
 # Brackets (one per group and probability) are collected to the driver only
-# below this many rows; above it the lazy, unchecked path is used.
+# below this many rows; above it they stay in staged tables.
 MAX_LOCAL_TARGETS = 100_000
 
 _V = "_qv"
@@ -98,6 +100,23 @@ def _pick(base: DataFrame, targets: DataFrame, by: list[str], broadcast: bool) -
                  F.first("_k1").alias("_k1")))
 
 
+def _pick_distributed(base: DataFrame, targets: DataFrame, by: list[str]) -> DataFrame:
+    """The targets with their order statistics; brackets that missed their rank are redone over the full range."""
+
+    def picked(targets: DataFrame) -> DataFrame:
+        values = _pick(base, targets, by, broadcast=False).drop("_k0", "_k1")
+        path = new_work_dir(base.sparkSession, "order-statistics")
+        targets.join(values, by + ["_i"], "left").write.parquet(path)
+        return base.sparkSession.read.parquet(path)
+
+    path = new_work_dir(base.sparkSession, "quantile-brackets")
+    targets.write.parquet(path)
+    first = picked(base.sparkSession.read.parquet(path))
+    hit = F.coalesce((F.col("_below") <= F.col("_k0")) & (F.col("_below") + F.col("_inside") > F.col("_k1")), F.lit(False))
+    whole_range = {c: F.lit(None).cast(first.schema[c].dataType) for c in ("_L", "_H")}
+    return first.where(hit).unionByName(picked(first.where(~hit).select(*targets.columns).withColumns(whole_range)))
+
+
 def order_statistics(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """For each group and probability: ``n``, the two order statistics around
@@ -113,8 +132,7 @@ def order_statistics(df: DataFrame, value: str, probs: Sequence[float], by: Sequ
     targets = _bracket_targets(base, by, probs, accuracy)
     rows = targets.limit(MAX_LOCAL_TARGETS + 1).collect()
     if len(rows) > MAX_LOCAL_TARGETS:
-        picked = _pick(base, targets, by, broadcast=False)
-        out = targets.join(picked.drop("_k0", "_k1"), by + ["_i"])
+        out = _pick_distributed(base, targets, by)
         return out.select(*by, F.col("_p").alias("p"), F.col("_n").alias("n"),
                           F.col("_v0").alias("v0"), F.col("_v1").alias("v1"),
                           F.col("_frac").alias("frac"))

@@ -29,6 +29,7 @@ from tallyspark.operators.cleaning import (
 )
 from tallyspark.session import new_work_dir
 from tallyspark.sources.sinks import write_parquet
+from tallyspark.sources.stored import source_files
 from tallyspark.sources.tables import read_order_export, table_path
 
 log = logging.getLogger(__name__)
@@ -53,22 +54,6 @@ class CleanRun:
 _RUNS: dict[tuple, CleanRun] = {}
 
 
-def _source_fingerprint(path: str) -> tuple:
-    """Size and modification times of a local file or folder (empty when not local)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.exists(local):
-        return ()
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return (st.st_size, st.st_mtime_ns)
-    stamp = []
-    for root, _, files in os.walk(local):
-        for name in sorted(files):
-            st = os.stat(os.path.join(root, name))
-            stamp.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(stamp)
-
-
 def run_cleaning(spark: SparkSession, source_dir: str, output_path: str | None = None,
                  k: float = 1.5, raw: DataFrame | None = None) -> CleanRun:
     """Run the cleaning job: export in, clean sales table out (replacing ``output_path``).
@@ -103,7 +88,7 @@ def run_cleaning(spark: SparkSession, source_dir: str, output_path: str | None =
 def clean_orders_table(spark: SparkSession, source_dir: str) -> CleanRun:
     """The session's cleaning run for ``source_dir``, run on first use."""
     src = table_path(source_dir, "order_export")
-    key = (spark.sparkContext.applicationId, os.path.realpath(src), _source_fingerprint(src))
+    key = (spark.sparkContext.applicationId, os.path.realpath(src), tuple(source_files(spark, src)))
     run = _RUNS.get(key)
     if run is None:
         run = run_cleaning(spark, source_dir)

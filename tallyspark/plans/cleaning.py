@@ -19,6 +19,7 @@ from tallyspark.plans.clean_table import (
 )
 from tallyspark.plans.sql import over_clean
 from tallyspark.schema import CAPPED_MONEY, RAW_ORDER_SCHEMA
+from tallyspark.sources.stored import source_files
 from tallyspark.sources.tables import table_path
 
 # Category normalisation and strict date reading in DuckDB SQL, applied to a
@@ -41,7 +42,7 @@ def clean_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     run = run_cleaning(spark, source_dir)
     src = table_path(source_dir, "order_export")
-    key = (spark.sparkContext.applicationId, os.path.realpath(src), clean_table._source_fingerprint(src))
+    key = (spark.sparkContext.applicationId, os.path.realpath(src), tuple(source_files(spark, src)))
     clean_table._RUNS[key] = run
     return run.table
 

@@ -16,20 +16,21 @@ from tallyspark.plans.sql import over_clean
 from tallyspark.schema import RAW_ORDER_COLUMNS
 from tallyspark.session import new_work_dir
 from tallyspark.sources.sinks import write_parquet
+from tallyspark.sources.stored import read_stored, replace_stored
 from tallyspark.sources.tables import read_city_region, read_product_catalog, read_shopper_profile
 
 
 def latest_order_versions(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
-    """Upsert the export into a current-orders table: the latest version of every order.
+    """Upsert the export into the current-orders table stored at ``target_path``: the latest version of every order.
 
-    All batches are merged in one pass, which equals merging them one at a
-    time in any order (the merge keeps the largest batch per order).
+    Orders that only the stored table holds stay in it.  All batches are merged
+    in one pass, which equals merging them one at a time in any order (the merge
+    keeps the largest batch per order).
     """
     rows = deduplicated_orders(spark, source_dir)
-    current = quality.latest_versions(rows)
     path = target_path or os.path.join(new_work_dir(spark, "current-orders"), "orders")
-    write_parquet(current, path)
-    return spark.read.parquet(path)
+    stored = read_stored(spark, path)
+    return replace_stored(quality.latest_versions(rows) if stored is None else quality.merge_latest(stored, rows), path)
 
 
 LATEST_ORDER_VERSIONS_SQL = over_clean("""

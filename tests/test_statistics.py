@@ -227,3 +227,19 @@ def test_student_t_quantile_from_few_to_very_many_rows(spark):
 
     for dof, expected in [(1, 12.7062), (5, 2.570582), (30, 2.042272), (1e12, 1.959964), (1e14, 1.959964)]:
         assert abs(student_t_quantile(spark, 0.975, dof) - expected) < 1e-4 * (dof < 5) + 1e-6
+
+
+def test_many_groups_have_the_same_exact_medians_as_few(spark, monkeypatch):
+    import numpy as np
+
+    from tallyspark.operators import quantiles
+
+    draw = np.random.default_rng(3)
+    rows = [(group, float(x)) for group in range(40) for x in draw.normal(size=1 + group % 6).round(2)]
+    values = spark.createDataFrame(rows, "team int, value double")
+    probs = [0.1, 0.5, 0.75]
+    expected = {(group, p): float(np.quantile([x for g, x in rows if g == group], p)) for group in range(40) for p in probs}
+    for limit in (quantiles.MAX_LOCAL_TARGETS, 1):
+        monkeypatch.setattr(quantiles, "MAX_LOCAL_TARGETS", limit)
+        found = {(r["team"], r["p"]): r["value"] for r in quantiles.exact_quantiles(values, "value", probs, ["team"]).collect()}
+        assert found == pytest.approx(expected)
