@@ -44,7 +44,10 @@ PARTICLES = (r"(?:(?:v[ao]n|zu|de|del|della|di|da|do|dos|du|la|le|los|las|el|al|
 TITLED = (rf"(?<!\p{{L}})(?:{TITLES})\.?\s+(?:(?:Dr|Prof)\.?\s+)*+"
           rf"({PARTICLES}{WORD}(?:(?:\s+|-|(?<![\p{{L}}\p{{M}}]{{2}})\.\s*){PARTICLES}(?!(?:{TITLES})(?!\p{{L}})){WORD})*+)")
 #: Signs that take each other's place: digits, and vowels and consonants of three scripts.
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnprstvz", "аеиоу", "бвгдзклмнпрст", "αειου", "βγδκλμνπρστ"]
+ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöüãõåæøœ", "ñçßšžčćłńśźřďťý",
+             "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщъь", "αειουηωάέήίόύώ", "βγδζθκλμνξπρσςτφχψ"]
+#: Letters that take the place of a letter of no alphabet above.
+OTHER_LETTERS = ALPHABETS[2]
 NUMBERS = ["card", "phone"]
 
 
@@ -84,6 +87,16 @@ def luhn_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string")
 
 
+def account_number(number: Column) -> Column:
+    """The account number with the check digits at its third and fourth place that the rest asks for."""
+    body = F.substring(number, F.lit(5), F.length(number))
+    order = signs(F.regexp_replace(F.concat(body, F.substring(number, 1, 2), F.lit("00")), " ", ""))
+    left = F.aggregate(order, F.lit(0), lambda rest, sign: F.when(
+        sign.rlike("[0-9]"), F.pmod(rest * 10 + sign.cast("int"), F.lit(97))).otherwise(
+        F.pmod(rest * 100 + F.ascii(sign) - (ord("a") - 10), F.lit(97))))
+    return F.concat(F.substring(number, 1, 2), F.lpad((98 - left).cast("string"), 2, "0"), body)
+
+
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     """A made-up entity of the same kind; later attempts differ, and from the eighth on they grow longer."""
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, attempt), 256)
@@ -92,7 +105,7 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
         F.length(entity))
 
     def other(sign: Column, i: Column) -> Column:
-        new = sign
+        new = F.when(sign.rlike(r"\p{L}"), drawn(seed, i, OTHER_LETTERS)).otherwise(sign)
         for alphabet in ALPHABETS:
             new = F.when(F.instr(F.lit(alphabet), sign) > 0, drawn(seed, i, alphabet)).otherwise(new)
         new = F.when((kind == "secret"), drawn(seed, i, "0123456789abcdef")).otherwise(new)
@@ -109,7 +122,8 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
         i > 0, drawn(seed, i + 1000, F.when(kind.isin("name", "email"), ALPHABETS[1]).otherwise(ALPHABETS[0])))
         .otherwise("")), "")
     return F.concat(longer, F.when(kind == "ip", F.array_join(octets, ".")).when(
-        kind == "card", F.concat(body, luhn_digit(body))).otherwise(changed))
+        kind == "card", F.concat(body, luhn_digit(body))).when(
+        kind == "iban", account_number(changed)).otherwise(changed))
 
 
 def written_like(value: Column, kind: Column, new: Column) -> Column:
@@ -129,17 +143,19 @@ def written_like(value: Column, kind: Column, new: Column) -> Column:
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A surrogate of its own for each (kind, entity), none of them an entity of the table."""
+    """A surrogate of its own for each (kind, entity), none of them an entity of the table or a name around the name."""
     open_ = entities.withColumn("attempt", F.lit(0))
     while True:
         drawn_ = stage(open_.withColumn("new", surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), key)),
                        "surrogates")
-        taken = drawn_.groupBy("kind", "new").agg(F.min("entity").alias("owner"), F.count("*").alias("n"))
+        shows = (F.col("kind") == "name") & F.col("new").contains(F.col("entity"))
+        taken = drawn_.groupBy("kind", "new").agg(
+            F.min("entity").alias("owner"), F.count("*").alias("n"), F.max(shows).alias("shows_entity"))
         real = entities.select("kind", F.col("entity").alias("new"), F.lit(True).alias("is_real"))
-        clashes = stage(taken.join(real, ["kind", "new"], "left").filter("n > 1 or is_real"), "surrogate-clashes")
+        clashes = stage(taken.join(real, ["kind", "new"], "left").filter("n > 1 or is_real or shows_entity"), "surrogate-clashes")
         if clashes.isEmpty():
             return drawn_.select("kind", "entity", "new")
-        again = F.col("is_real") | (F.col("owner") != F.col("entity"))
+        again = F.col("is_real") | F.col("shows_entity") | (F.col("owner") != F.col("entity"))
         open_ = drawn_.join(clashes, ["kind", "new"], "left").select(
             "kind", "entity", (F.col("attempt") + F.coalesce(again, F.lit(False)).cast("int")).alias("attempt"))
 

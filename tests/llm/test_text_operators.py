@@ -300,6 +300,25 @@ def test_secrets_in_capitals_are_replaced_in_capitals(spark):
     assert small != f"token = {secret}" and large == small.upper()
 
 
+def test_no_surrogate_shows_what_it_replaces(spark):
+    # All names and addresses are made up for this test.
+    names = ["Wyxy", "Wu", "Xu", "Qy", "Élÿ", "Øst", "Łęcki", "Ýrr", "Щукин", "Ωμέγα", "Ծովիկ"]
+    names += [f"{a}{b}" for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "aeiouyw"]
+    new = [text.removeprefix("Mr ") for text in surrogate_texts(spark, [f"Mr {name}" for name in names])]
+    assert all(name.lower() not in other.lower() for name, other in zip(names, new))
+    assert len(set(new)) == len(set(names))
+    assert "xw" not in surrogate_texts(spark, ["qxw@xyw.com"])[0]
+
+
+def test_account_numbers_keep_valid_check_digits(spark):
+    # The account numbers are made up for this test, in the published example formats.
+    numbers = ["DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR1420041010050500013M02606", "NL91ABNA0417164300"]
+    for old, new in zip(numbers, surrogate_texts(spark, numbers)):
+        plain = new.replace(" ", "")
+        assert new != old and plain[:2] == old[:2]
+        assert int("".join(str(int(x, 36)) for x in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_a_phone_number_ends_where_the_next_number_starts(spark):
     # All numbers are made up for this test.
     phone, others = "+1 (826) 555-4081", ["190.137.223.204", "4866 5134 6024 7791", "219-09-9999"]
