@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyspark.operators import quality
 from tallyspark.plans.clean_table import deduplicated_orders, run_cleaning
