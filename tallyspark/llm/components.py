@@ -1,4 +1,4 @@
-"""Connected components of a distributed graph, by alternating large-star and small-star steps."""
+"""Connected components of a distributed graph, by large-star and small-star steps."""
 
 from __future__ import annotations
 
@@ -8,35 +8,38 @@ from pyspark.sql import functions as F
 from tallyspark.llm.common import stage
 
 
-def _point_to_least(edges: DataFrame, larger: bool) -> DataFrame:
-    """Link the larger (or the smaller) neighbours of every node to the least node around it.
+def _neighbours(edges: DataFrame) -> DataFrame:
+    """Per node, the least node around it, itself included, and how many smaller and larger ones it has.
 
-    The least nodes are staged, so that the join with the edges can split a
-    node with very many neighbours over several tasks.
+    The rows are staged, so that a join with the edges can split a node with
+    very many neighbours over several tasks.
     """
-    if larger:
-        edges = edges.union(edges.select("b", "a"))
-    least = stage(edges.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours").withColumn(
-        "least", F.least("a", "least"))
-    linked = edges.join(least.withColumnRenamed("a", "node"), F.col("a") == F.col("node"))
-    if larger:
-        linked = linked.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        linked = linked.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
-            least.select("a", F.col("least").alias("b")))
-    return stage(linked.filter("a > b").distinct(), "component-links")
+    both = edges.union(edges.select("b", "a"))
+    return stage(both.groupBy("a").agg(
+        F.least("a", F.min("b")).alias("least"),
+        F.count_if(F.col("b") < F.col("a")).alias("smaller"),
+        F.count_if(F.col("b") > F.col("a")).alias("larger")).withColumnRenamed("a", "node"), "neighbours")
 
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and the smallest node of its component, for all nodes but that one.
 
     ``edges`` has two id columns, ``a`` and ``b``; edges of a node with itself
-    do not count.
+    do not count.  While a node has both smaller and larger neighbours, the
+    larger ones are linked to the least node around it.  Then nodes with several
+    smaller neighbours link those to the least one.  When neither is left, every
+    component is a star around its smallest node.
     """
     edges = stage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .filter("a > b").distinct(), "component-links")
-    before = None
-    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20)"))).first()) != before:
-        before = now
-        edges = _point_to_least(_point_to_least(edges, larger=True), larger=False)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    while True:
+        around = _neighbours(edges)
+        deep, wide = around.agg(F.max(F.expr("smaller > 0 and larger > 0")), F.max(F.expr("smaller > 1"))).first()
+        if deep:
+            edges = edges.join(around, F.col("b") == F.col("node")).select("a", F.col("least").alias("b"))
+        elif wide:
+            edges = edges.join(around, F.col("a") == F.col("node")).select(
+                F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        else:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        edges = stage(edges.filter("a > b").distinct(), "component-links")

@@ -166,12 +166,11 @@ def in_blocks(rows: DataFrame, key: str, block: Column) -> DataFrame:
         "key", "cell.i", "cell.j", "cell.left", "cell.right", "label", "set")
 
 
-def in_parts(members: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """The members of all keys that ``links`` leave in several parts, each with the label of its part.
+def in_parts(members: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """The members of all keys that the components ``found`` leave in several parts, each with the label of its part.
 
     All but the largest part of a key are ``minor``.
     """
-    found = components(links)
     members = members.join(found, F.col("id") == F.col("node"), "left").withColumn(
         "label", F.coalesce("component", "id")).drop("node", "component")
     members = stage(members, "labelled-members")
@@ -245,7 +244,7 @@ def rarer_values(sketches: DataFrame) -> Column:
 
 
 def sketch_links(sketches: DataFrame) -> DataFrame:
-    """Pairs of (id, sketch) rows whose sketches overlap enough, or links that connect them."""
+    """Links that connect all (id, sketch) rows whose sketches overlap enough."""
     lists = sketches.select("id", rarer_values(sketches).alias("values")).select("id", F.explode("values").alias("value"))
     lengths = stage(lists.groupBy("value").agg(F.count("*").alias("length"), F.min("id").alias("hub"))
                     .filter("length > 1"), "list-lengths")
@@ -260,7 +259,7 @@ def sketch_links(sketches: DataFrame) -> DataFrame:
         sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
     pairs = pairs.withColumn("both", F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH))
     common = F.size(F.array_intersect(F.array_intersect("both", "sketch_a"), "sketch_b"))
-    pairs = stage(pairs.filter(100 * common >= ESTIMATE * F.size("both")).select("a", "b"), "sketch-links")
+    found = components(pairs.filter(100 * common >= ESTIMATE * F.size("both")).select("a", "b"))
 
     def may_link(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return 100 * common >= ESTIMATE * np.minimum(SKETCH, left + right - common)
@@ -270,8 +269,8 @@ def sketch_links(sketches: DataFrame) -> DataFrame:
     def pack(sketches: pa.Array) -> pa.Array:
         return pa.array([x.values.to_numpy().tobytes() for x in sketches], pa.binary())
 
-    long = in_parts(long.select("value", "id"), "value", pairs).join(sketches, "id").withColumn("set", pack("sketch"))
-    return pairs.union(compare_blocks(in_blocks(long, "value", F.lit(BLOCK)), may_link))
+    long = in_parts(long.select("value", "id"), "value", found).join(sketches, "id").withColumn("set", pack("sketch"))
+    return compare_blocks(in_blocks(long, "value", F.lit(BLOCK)), may_link).union(found)
 
 
 def exact_links(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
@@ -298,10 +297,10 @@ def exact_links(docs: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
     hubs = F.ceil(F.col("size") / HUBS)
     first = sets.join(sizes, "group").withColumns({
         "label": F.col("id"), "minor": F.pmod(F.xxhash64("id", F.lit("hub")), hubs) == 0, "minors": F.lit(1)})
-    links = stage(compare_blocks(in_blocks(first, "group", F.col("block")), alike), "first-links")
+    found = components(compare_blocks(in_blocks(first, "group", F.col("block")), alike))
     large = sets.join(sizes.filter(F.col("size") > HUBS).select("group", "block"), "group")
-    rest = in_parts(large.select("group", "id", "block").distinct(), "group", links)
-    return links.union(compare_blocks(in_blocks(rest.join(sets, ["group", "id"]), "group", F.col("block")), alike))
+    rest = in_parts(large.select("group", "id", "block").distinct(), "group", found)
+    return compare_blocks(in_blocks(rest.join(sets, ["group", "id"]), "group", F.col("block")), alike).union(found)
 
 
 def near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
