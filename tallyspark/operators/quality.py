@@ -236,3 +236,28 @@ def price_band_drift(clean: DataFrame, catalog: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("priced_rows"), F.count_if(outside).alias("outside_band"))
                 .withColumn("outside_share", F.col("outside_band") / F.col("priced_rows"))
                 .orderBy("order_month", "category"))
+
+
+def repair_amounts(orders: DataFrame) -> DataFrame:
+    """Restore quantity, price, discount percent and net sales from the other exported amounts of the row.
+
+    ``gross_sales`` and ``discount_amount`` are taken as right.  Values that the
+    others do not determine stay as they are; ``repaired`` names the altered ones.
+    """
+    cents = orders.withColumns({
+        "_gross": F.expr("cast(gross_sales * 100 as bigint)"),
+        "_price": F.expr("nullif(cast(unit_price * 100 as bigint), 0)"),
+        "_units": F.expr("nullif(quantity, 0)"),
+        "_percent": F.expr("round(100 * discount_amount / nullif(gross_sales, 0), 2)")})
+    rules = {
+        "quantity": ("quantity is not null and _gross % _price = 0 and _gross div _price > 0", "_gross div _price"),
+        "unit_price": ("unit_price is null and net_sales = gross_sales - discount_amount and _gross % _units = 0",
+                       "cast(_gross div _units as decimal(20)) / 100"),
+        "discount_percent": ("discount_percent is null and _percent between 0 and 100", "_percent"),
+        "net_sales": ("gross_sales - discount_amount is not null", "gross_sales - discount_amount"),
+    }
+    new = {name: F.when(F.expr(known), F.expr(value)).otherwise(F.col(name)).cast(orders.schema[name].dataType)
+           for name, (known, value) in rules.items()}
+    altered = F.concat_ws(",", *[F.when(~value.eqNullSafe(F.col(name)), name) for name, value in new.items()])
+    kept = ["order_id", "batch_id", "quantity", "unit_price", "discount_percent", "gross_sales", "discount_amount", "net_sales"]
+    return cents.select(*[new.get(name, F.col(name)).alias(name) for name in kept], altered.alias("repaired"))

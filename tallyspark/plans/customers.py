@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import money_sum
+from tallyspark.operators.ranking import rank_with_running_total
 from tallyspark.plans.clean_table import clean_orders
 from tallyspark.plans.sql import over_clean
 
@@ -132,3 +133,68 @@ def customer_return_prediction(spark: SparkSession, source_dir: str, cutoff: dat
     model = LogisticRegression(featuresCol="scaled", regParam=0.001).fit(scaler.transform(examples))
     predicted = model.transform(scaler.transform(assembler.transform(known)))
     return predicted.select("customer_id", "returned", vector_to_array("probability")[1].alias("probability"))
+
+
+def customer_value_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by spend, classed by the share of all sales that those before them hold: A below 80%, B below 95%."""
+    spend = clean_orders(spark, source_dir).groupBy("customer_id").agg(money_sum("net_sales").alias("total_spend"))
+    ranked = rank_with_running_total(spend, [F.desc("total_spend"), F.asc("customer_id")], "total_spend")
+    everything = ranked.agg(F.sum("total_spend").alias("everything"))
+    before = 100 * (F.col("running_total") - F.col("total_spend"))
+    some = F.col("everything") > 0
+    return ranked.crossJoin(F.broadcast(everything)).select(
+        "customer_id", "total_spend", F.col("position").cast("bigint").alias("spend_rank"),
+        F.when(some, F.col("running_total").cast("double") / F.col("everything").cast("double")).alias("cumulative_share"),
+        F.when(some & (before < 80 * F.col("everything")), "A").when(some & (before < 95 * F.col("everything")), "B")
+        .otherwise("C").alias("value_class"))
+
+
+CUSTOMER_VALUE_CLASSES_SQL = over_clean("""
+, spend AS (SELECT customer_id, sum(net_sales) AS total_spend FROM clean_sales GROUP BY customer_id),
+ranked AS (
+    SELECT *, row_number() OVER w AS spend_rank, sum(total_spend) OVER w AS running, sum(total_spend) OVER () AS everything
+    FROM spend WINDOW w AS (ORDER BY total_spend DESC, customer_id ROWS UNBOUNDED PRECEDING))
+SELECT customer_id, CAST(total_spend AS DECIMAL(22,2)) AS total_spend, spend_rank,
+       CASE WHEN everything > 0 THEN CAST(running AS DOUBLE) / CAST(everything AS DOUBLE) END AS cumulative_share,
+       CASE WHEN everything <= 0 THEN 'C' WHEN (running - total_spend) * 100 < everything * 80 THEN 'A'
+            WHEN (running - total_spend) * 100 < everything * 95 THEN 'B' ELSE 'C' END AS value_class
+FROM ranked""")
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
+    """For every customer the products not bought yet that buyers of one of their products most often buy.
+
+    Of a product's partners, best first, a customer with b products needs only the
+    first b - 1 + ``count``: at most b - 1 of these are bought already, so the rest
+    fills the list, and no later partner can rank above it.
+    """
+    bought = clean_orders(spark, source_dir).select("customer_id", "product_name").distinct()
+    buyers = bought.groupBy("product_name").agg(F.count("*").alias("buyers"))
+    best_first = Window.partitionBy("because_of").orderBy(F.desc("confidence"), "product_name")
+    partners = _pairs_in_baskets(bought).join(buyers, "product_name").select(
+        F.col("product_name").alias("because_of"), F.col("other_product").alias("product_name"),
+        (F.col("both_buyers") / F.col("buyers")).alias("confidence")).withColumn("place", F.row_number().over(best_first))
+    sizes = bought.groupBy("customer_id").agg((F.count("*") - 1 + count).alias("needed"))
+    owned = bought.join(sizes, "customer_id").withColumnRenamed("product_name", "because_of")
+    offers = owned.join(partners, "because_of").where("place <= needed").groupBy("customer_id", "product_name").agg(
+        F.min(F.struct((-F.col("confidence")).alias("below"), "because_of")).alias("best"))
+    ranks = Window.partitionBy("customer_id").orderBy("best.below", "product_name")
+    return (offers.join(bought, ["customer_id", "product_name"], "left_anti")
+            .withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= count)
+            .select("customer_id", "rank", "product_name", (-F.col("best.below")).alias("confidence"), "best.because_of"))
+
+
+PRODUCT_RECOMMENDATIONS_SQL = over_clean("""
+, bought AS (SELECT DISTINCT customer_id, product_name FROM clean_sales),
+buyers AS (SELECT product_name, count(*) AS buyers FROM bought GROUP BY product_name),
+pairs AS (
+    SELECT a.product_name AS because_of, b.product_name, count(*) / any_value(buyers) AS confidence
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_name <> b.product_name
+    JOIN buyers ON buyers.product_name = a.product_name GROUP BY ALL),
+offers AS (
+    SELECT customer_id, p.product_name, confidence, because_of
+    FROM bought JOIN pairs p ON because_of = bought.product_name
+    WHERE NOT EXISTS (FROM bought own WHERE own.customer_id = bought.customer_id AND own.product_name = p.product_name)
+    QUALIFY row_number() OVER (PARTITION BY customer_id, p.product_name ORDER BY confidence DESC, because_of) = 1)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS rank, product_name, confidence, because_of
+FROM offers WINDOW w AS (PARTITION BY customer_id ORDER BY confidence DESC, product_name) QUALIFY rank <= 5""")

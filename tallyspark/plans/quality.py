@@ -188,3 +188,30 @@ SELECT s.order_month, s.category, count(*) AS priced_rows,
 FROM priced s JOIN product_catalog pc ON s.product_name = pc.product_name
 WHERE s.order_month IS NOT NULL AND s.unit_price IS NOT NULL
 GROUP BY s.order_month, s.category ORDER BY 1, 2""")
+
+
+def order_amount_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every exported order row with the amounts restored that its other amounts determine."""
+    return quality.repair_amounts(deduplicated_orders(spark, source_dir))
+
+
+ORDER_AMOUNT_REPAIR_SQL = over_clean("""
+, repaired AS (
+    SELECT *, gross_sales - discount_amount AS net,
+           CASE WHEN unit_price IS NULL AND net_sales = gross_sales - discount_amount AND quantity <> 0
+                     AND CAST(gross_sales * 100 AS HUGEINT) % quantity = 0
+                THEN CAST(CAST(gross_sales * 100 AS HUGEINT) // quantity AS DECIMAL(20,0)) * 0.01 ELSE unit_price END AS price,
+           CASE WHEN unit_price * quantity <> gross_sales AND unit_price <> 0 AND gross_sales / unit_price > 0
+                     AND CAST(gross_sales * 100 AS HUGEINT) % CAST(unit_price * 100 AS HUGEINT) = 0
+                THEN CAST(round(gross_sales / unit_price) AS BIGINT) ELSE quantity END AS units,
+           CASE WHEN discount_percent IS NULL AND gross_sales <> 0 AND discount_amount / gross_sales BETWEEN 0 AND 1
+                THEN CAST((20000 * CAST(discount_amount * 100 AS HUGEINT) + CAST(gross_sales * 100 AS HUGEINT))
+                          // (2 * CAST(gross_sales * 100 AS HUGEINT)) AS DECIMAL(20,0)) * 0.01 ELSE discount_percent END AS pct
+    FROM deduped)
+SELECT order_id, batch_id, units AS quantity, CAST(price AS DECIMAL(12,2)) AS unit_price,
+       CAST(pct AS DECIMAL(5,2)) AS discount_percent, gross_sales, discount_amount, CAST(net AS DECIMAL(12,2)) AS net_sales,
+       concat_ws(',', CASE WHEN units IS DISTINCT FROM quantity THEN 'quantity' END,
+                 CASE WHEN price IS DISTINCT FROM unit_price THEN 'unit_price' END,
+                 CASE WHEN pct IS DISTINCT FROM discount_percent THEN 'discount_percent' END,
+                 CASE WHEN net IS DISTINCT FROM net_sales THEN 'net_sales' END) AS repaired
+FROM repaired""")

@@ -15,6 +15,7 @@ from tallyspark.plans.business import report_time
 from tallyspark.plans.clean_table import clean_orders
 from tallyspark.plans.sql import over_clean
 from tallyspark.session import new_work_dir
+from tallyspark.sources.exchange import read_exchange_csv, write_exchange_csv
 from tallyspark.sources.sinks import read_report, write_json_lines, write_report
 
 DASHBOARD_RECORD_SCHEMA = T.StructType([
@@ -181,3 +182,11 @@ def pair_grid_sample(spark: SparkSession, source_dir: str, n: int = 500, seed: i
     for p in points[1:] + dens:
         out = out.unionByName(p)
     return out
+
+
+def clean_csv_exchange(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Hand the clean sales table over as CSV files at ``path``, replacing earlier ones, and read them back."""
+    clean = clean_orders(spark, source_dir)
+    path = path or os.path.join(new_work_dir(spark, "csv-exchange"), "clean")
+    write_exchange_csv(clean, path)
+    return read_exchange_csv(spark, path, clean.schema)

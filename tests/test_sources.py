@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import order_financials
-from tallyspark.plans import business
+from tallyspark.plans import business, reporting
+from tallyspark.plans.clean_table import clean_orders
 from tallyspark.plans.pipeline import run_weekly_job
 from tallyspark.schema import RAW_ORDER_SCHEMA
-from tallyspark.sources import sinks, tables
+from tallyspark.sources import exchange, sinks, tables
 
 
 def test_csv_round_trip_keeps_padding(spark, scratch):
@@ -22,6 +25,28 @@ def test_csv_round_trip_keeps_padding(spark, scratch):
     assert [r["category"] for r in back] == [" Toys & Games  ", None]
 
 
+def test_exchange_csv_gives_back_odd_texts(spark, scratch):
+    # Texts made up to trip readers of CSV.
+    texts = [None, "", " ", " a ", "\tb\t", "a\nb", "a\r\nb", "\r", '"', '""', 'a"b,c', "\\", '\\"', "NA", "null", "#x", "é 漢字", "\\N"]
+    rows = [(i, text, text, i / 3, datetime(2024, 3, 31, 1, 2, 3, 4 + i)) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "n int, a string, b string, d double, t timestamp")
+    path = os.path.join(scratch, "csv")
+    for files in (3, 1):
+        exchange.write_exchange_csv(df.repartition(files), path)
+        back = exchange.read_exchange_csv(spark, path, df.schema)
+        assert sorted(tuple(r) for r in back.select("n", "a", "b", "d", "t").collect()) == rows
+
+
+@pytest.mark.parametrize("folder", ["sf_tiny", "odd_dir"])
+def test_clean_table_survives_csv(spark, request, folder, scratch):
+    source = request.getfixturevalue(folder)
+    clean, path = clean_orders(spark, source), os.path.join(scratch, "clean")
+    for _ in range(2):
+        back = reporting.clean_csv_exchange(spark, source, path)
+    assert back.dtypes == clean.dtypes and back.count() == clean.count()
+    assert back.exceptAll(clean).isEmpty() and clean.exceptAll(back).isEmpty()
+
+
 def test_export_csv_reads_with_declared_schema(spark, sf_tiny, scratch):
     raw = tables.read_order_export(spark, sf_tiny)
     path = os.path.join(scratch, "export_csv")
