@@ -20,6 +20,10 @@ from tallyspark.llm.common import pack
 WORDS = 4
 #: Listed keys for each block.
 KEYS_PER_BLOCK = 12
+#: A filter of up to this many blocks, 64 MB, is sent to every executor; a larger one is joined by block.
+SENT_BLOCKS = 2_000_000
+#: Copies of each block in that join, so that the parent domains of very many URLs don't meet in one task.
+COPIES = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -37,11 +41,19 @@ def bit(key: Column, word: int) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """One row: the filter's words, block after block, of the column ``key``."""
-    set_bits = keys.groupBy(F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block")).agg(
+def block_of(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
+
+
+def bloom_blocks(keys: DataFrame, blocks: int) -> DataFrame:
+    """The filter of the column ``key``: one row of ``words`` for each ``block`` that has a bit set."""
+    return keys.groupBy(block_of(F.col("key"), blocks).alias("block")).agg(
         F.array(*[F.bit_or(bit(F.col("key"), word)) for word in range(WORDS)]).alias("words"))
-    every = keys.sparkSession.range(blocks).withColumnRenamed("id", "block")
+
+
+def in_one_row(set_bits: DataFrame, blocks: int) -> DataFrame:
+    """The words of all blocks one after another, for a filter small enough to send."""
+    every = set_bits.sparkSession.range(blocks).withColumnRenamed("id", "block")
     words = F.coalesce("words", F.array_repeat(F.lit(0).cast("bigint"), WORDS))
     ordered = F.array_sort(F.collect_list(F.struct("block", words.alias("words"))))
     return every.join(set_bits, "block", "left").agg(F.flatten(ordered["words"]).alias("bits"))
@@ -63,7 +75,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
         F.min("verdict").alias("verdict")).withColumn("key", F.concat("host", "path"))
     size = listed.agg(F.count("*"), F.collect_set(F.length("path"))).first()
     blocks = max(1, math.ceil(size[0] / KEYS_PER_BLOCK))
-    bits = bloom_filter(listed, blocks)
+    set_bits = bloom_blocks(listed, blocks)
 
     host, path = url_parts(F.col(f"doc.`{url_column}`"))
     judged = pack(pages).select("doc", host.alias("host"), path.alias("path"))
@@ -76,16 +88,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
     keys = F.flatten(F.transform(parents, lambda h: F.transform(prefixes, lambda p: F.struct(
         h.alias("host"), p["path"].alias("path")))))
 
-    def may_be_listed(candidate: Column) -> Column:
-        key = F.concat(candidate["host"], candidate["path"])
-        start = F.pmod(F.xxhash64(key), F.lit(blocks)) * WORDS
-        tests = [F.get("bits", (start + word).cast("int")).bitwiseAND(bit(key, word)) != 0
+    def may_be_listed(key: Column, words: str, start: Column) -> Column:
+        tests = [F.get(words, (start + word).cast("int")).bitwiseAND(bit(key, word)) != 0
                  for word in range(WORDS)]
         return tests[0] & tests[1] & tests[2] & tests[3]
 
+    def key_of(candidate: Column) -> Column:
+        return F.concat(candidate["host"], candidate["path"])
+
     distinct = judged.filter("host <> ''").select("host", "path").distinct()
-    hits = distinct.crossJoin(F.broadcast(bits)).select(
-        "host", "path", F.explode(F.filter(keys, may_be_listed)).alias("hit"))
+    if blocks <= SENT_BLOCKS:
+        passing = F.filter(keys, lambda x: may_be_listed(key_of(x), "bits", block_of(key_of(x), blocks) * WORDS))
+        hits = distinct.crossJoin(F.broadcast(in_one_row(set_bits, blocks))).select(
+            "host", "path", F.explode(passing).alias("hit"))
+    else:
+        candidates = distinct.select("host", "path", F.explode(keys).alias("hit")).withColumns({
+            "block": block_of(key_of(F.col("hit")), blocks), "copy": F.pmod(F.xxhash64("host", "path"), F.lit(COPIES))})
+        copies = set_bits.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(COPIES - 1).cast("bigint"))))
+        hits = candidates.join(copies, ["block", "copy"]).filter(
+            may_be_listed(key_of(F.col("hit")), "words", F.lit(0))).select("host", "path", "hit")
     exact = hits.join(listed.select(
         F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "key", "verdict"),
         (F.col("hit.host") == F.col("rule_host")) & (F.col("hit.path") == F.col("rule_path")))

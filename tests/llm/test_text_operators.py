@@ -245,6 +245,32 @@ def test_longest_url_rule_wins(spark):
     assert judge_urls(pages, rules.limit(0)).filter("verdict = 'allow'").count() == len(cases)
 
 
+@pytest.mark.parametrize("sent_blocks", [2_000_000, 0])
+def test_url_verdicts_equal_a_scan_of_all_rules(spark, monkeypatch, sent_blocks):
+    from tallyspark.llm import url_filter
+
+    monkeypatch.setattr(url_filter, "SENT_BLOCKS", sent_blocks)
+    # Hosts and paths made up for this test, with repeats and one host in a third of the rows.
+    draw = random.Random(8)
+    hosts = [".".join(draw.choices(["a", "b", "c", "dd"], k=draw.randint(1, 4))) for _ in range(60)]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/longer/path/", "/z"]
+    rules = sorted({(draw.choice(hosts), draw.choice(paths)) for _ in range(80)})
+    rules = [(host, path, draw.choice(["allow", "block"])) for host, path in rules]
+    parts = [(hosts[0] if i % 3 == 0 else draw.choice(hosts), draw.choice(paths) + draw.choice(["", "q"])) for i in range(600)]
+    parts = [(host, path if path.startswith("/") else "") for host, path in parts]
+
+    def expected(host, path):
+        fits = [(len(h + p), len(h), h + p, verdict) for h, p, verdict in rules
+                if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fits)[2:] if fits else (None, "allow")
+
+    pages = spark.createDataFrame([(i, f"http://{host}{path}") for i, (host, path) in enumerate(parts)], "id int, url string")
+    judged = url_filter.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
+    got = {r["id"]: (r["rule"], r["verdict"]) for r in judged.select("doc.id", "rule", "verdict").collect()}
+    assert got == {i: expected(*part) for i, part in enumerate(parts)}
+    assert url_filter.judge_urls(pages.limit(0), spark.createDataFrame(rules, "host string, path string, verdict string")).isEmpty()
+
+
 def test_surrogates_keep_kind_and_identity(spark, no_docs):
     from tallyspark.llm.pii import replace_personal_data
 
