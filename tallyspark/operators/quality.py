@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import order_month, order_year, parse_iso_date, weekday_name
 from tallyspark.functions.text import normalize_label
 from tallyspark.functions.numeric import money_sum
+from tallyspark.operators.copies import copy_counts
 from tallyspark.operators.joins import join_small, lookup_join
 from tallyspark.operators.quantiles import interpolate, order_statistics
 
@@ -38,8 +39,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def repeated_rows(df: DataFrame) -> DataFrame:
     """One row: rows beyond the first of each group of rows equal in every column."""
-    groups = df.groupBy(*df.columns).count()
-    return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates"))
+    return copy_counts(df).agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 
 def category_spellings(raw: DataFrame, col: str = "category") -> DataFrame:
