@@ -84,9 +84,11 @@ def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     # One row per customer, month and category first, so a customer with very many orders weighs no more than others.
     active = dated.groupBy("order_month", "category", "customer_id").agg(
         F.count("*").alias("orders"), F.sum("net_sales").alias("sales"))
-    months = active.rollup("order_month", "category").agg(
-        F.countDistinct("customer_id").alias("customers"), F.sum("orders").alias("orders"),
-        F.sum("sales").cast("double").alias("sales")).where("order_month is not null")
+    overall = active.groupBy("order_month", "customer_id").agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
+    totals = [F.count("customer_id").alias("customers"), F.sum("orders").alias("orders"),
+              F.sum("sales").cast("double").alias("sales")]
+    months = active.groupBy("order_month", "category").agg(*totals).unionByName(
+        overall.groupBy("order_month").agg(*totals), allowMissingColumns=True)
     months = months.select(F.coalesce("category", F.lit("ALL")).alias("category"), "order_month", "sales", "customers",
                            (F.col("orders") / F.col("customers")).alias("frequency"),
                            (F.col("sales") / F.col("orders")).alias("order_value"))

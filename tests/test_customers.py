@@ -140,3 +140,14 @@ def test_customers_without_sales_are_all_in_the_last_class(spark, monkeypatch):
     rows = customers.customer_value_classes(spark, "").collect()
     assert sorted((r["spend_rank"], r["customer_id"], r["cumulative_share"], r["value_class"]) for r in rows) == [
         (1, "a", None, "C"), (2, "b", None, "C")]
+
+
+def test_customers_of_several_categories_count_once_overall(spark, monkeypatch):
+    rows = [("2024-01", "Toys", "a", 10), ("2024-01", "Books", "a", 10), ("2024-02", "Toys", "a", 10),
+            ("2024-02", "Toys", "b", 10), ("2024-02", "Books", "b", 20)]
+    orders = spark.createDataFrame(rows, "order_month string, category string, customer_id string, net_sales int")
+    monkeypatch.setattr(forecasts, "clean_orders", lambda *_: orders)
+    drivers = forecasts.sales_change_drivers(spark, "")
+    found = {row["category"]: (row["sales_factor"], row["customers_factor"]) for row in drivers.collect()}
+    assert found == {"ALL": (2.0, 2.0), "Toys": (2.0, 2.0), "Books": (2.0, 1.0)}
+    assert "Expand" not in drivers._jdf.queryExecution().optimizedPlan().toString()
