@@ -128,7 +128,7 @@ def export_batch_audit(raw: DataFrame, late_days: int = 7) -> DataFrame:
     first_batch = F.min("batch_id").over(Window.partitionBy("order_id"))
     resent = (per_order_batch.withColumn("_first", first_batch).where(F.col("batch_id") > F.col("_first"))
               .groupBy("batch_id").agg(F.sum("_n").alias("resent_rows")))
-    repeats = (raw.groupBy(*raw.columns).count()
+    repeats = (copy_counts(raw)
                   .groupBy("batch_id").agg(F.sum(F.col("count") - 1).cast("long").alias("repeated_rows")))
     return (base.join(repeats, "batch_id", "left").join(resent, "batch_id", "left")
                 .select("batch_id", "exported_at", "rows", F.coalesce("repeated_rows", F.lit(0)).alias("repeated_rows"),
