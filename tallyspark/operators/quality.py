@@ -11,6 +11,8 @@ from tallyspark.functions.numeric import money_sum
 from tallyspark.operators.copies import copy_counts
 from tallyspark.operators.joins import join_small, lookup_join
 from tallyspark.operators.quantiles import interpolate, order_statistics
+from tallyspark.session import new_work_dir
+from tallyspark.sources.sinks import write_parquet
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -137,27 +139,44 @@ def export_batch_audit(raw: DataFrame, late_days: int = 7) -> DataFrame:
                 .orderBy("batch_id"))
 
 
+#: Customers in doubt that are sent to every executor; more join by a shuffle.
+MAX_DOUBTFUL = 1_000_000
+
+
+def _doubtful_customers(orders: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Customers of the orders that have no profile, or another segment there than in some order."""
+    prof = profiles.select("customer_id", F.col("customer_segment").alias("_profile_segment"),
+                           F.lit(True).alias("_known_customer"))
+    seen = orders.select("customer_id", "customer_segment").where("customer_id is not null").distinct()
+    doubtful = seen.join(prof, "customer_id", "left").where(
+        F.col("_known_customer").isNull() | (F.col("customer_segment") != F.col("_profile_segment")))
+    doubtful = doubtful.select("customer_id", "_profile_segment", F.coalesce("_known_customer", F.lit(False)).alias("_known_customer"))
+    path = new_work_dir(orders.sparkSession, "doubtful-customers")
+    write_parquet(doubtful.distinct(), path)
+    return orders.sparkSession.read.parquet(path)
+
+
 def conformance_problems(orders: DataFrame, catalog: DataFrame, cities: DataFrame,
                          profiles: DataFrame) -> DataFrame:
     """Order rows that break the reference tables, one row per (order row, problem).
 
-    The catalog and city tables are small and broadcast after a size check;
-    the customer table grows with the business, so it joins by shuffle with
+    The catalog and city tables are small and broadcast after a size check.
+    The customer table grows with the business, so it first meets the customers
+    and segments of the orders alone; the whole order rows then join only the
+    customers in doubt, by broadcast if these are few, else by a shuffle with
     hot customers (such as the bulk reseller) salted across tasks.
     """
     cat = catalog.select("product_name", F.col("category").alias("_cat_category"), F.lit(True).alias("_known_product"))
     cit = cities.select("city", F.col("region").alias("_city_region"))
-    prof = profiles.select("customer_id", F.col("customer_segment").alias("_profile_segment"),
-                           F.lit(True).alias("_known_customer"))
     joined = join_small(join_small(orders, cat, "product_name", "left"), cit, "city", "left")
-    joined = lookup_join(joined, prof, "customer_id", "left")
+    joined = lookup_join(joined, _doubtful_customers(orders, profiles), "customer_id", "left", row_limit=MAX_DOUBTFUL)
     problem = F.array_compact(F.array(
         F.when(F.col("_known_product").isNull(), F.lit("unknown_product")),
         F.when(F.col("_known_product") & (F.col("category") != F.col("_cat_category")), F.lit("category_mismatch")),
         F.when(F.col("city").isNotNull() & F.col("_city_region").isNotNull()
                & (F.col("region") != F.col("_city_region")), F.lit("region_mismatch")),
         F.when(F.col("city").isNotNull() & F.col("_city_region").isNull(), F.lit("unknown_city")),
-        F.when(F.col("_known_customer").isNull(), F.lit("unknown_customer")),
+        F.when(F.col("customer_id").isNull() | ~F.col("_known_customer"), F.lit("unknown_customer")),
         F.when(F.col("_known_customer") & (F.col("customer_segment") != F.col("_profile_segment")),
                F.lit("segment_mismatch"))))
     return (joined.withColumn("problem", F.explode(problem))

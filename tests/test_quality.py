@@ -85,3 +85,11 @@ def test_salted_lookup_matches_plain_join(spark):
     got = sorted(map(tuple, lookup_join(orders, dim, "customer_id", "left", salt_buckets=8, row_limit=10)
                      .select("customer_id", "n", "v").collect()))
     assert got == want
+
+
+def test_only_customers_in_doubt_meet_the_whole_order_rows(spark):
+    orders = spark.createDataFrame(
+        [("a", "Premium"), ("b", "Regular"), ("c", "Regular"), (None, "Regular")], "customer_id string, customer_segment string")
+    profiles = spark.createDataFrame([("a", "Premium"), ("b", "Premium"), ("d", "Regular")], orders.schema)
+    found = {tuple(row) for row in quality._doubtful_customers(orders, profiles).collect()}
+    assert found == {("b", "Premium", True), ("c", None, False)}
