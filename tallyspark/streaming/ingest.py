@@ -26,6 +26,19 @@ from tallyspark.operators.cleaning import normalize_orders
 from tallyspark.schema import RAW_ORDER_COLUMNS, RAW_ORDER_SCHEMA
 
 
+#: Rows of one export that are kept in one file.
+FILE_ROWS = 1_000_000
+
+
+def gather_exports(rows: DataFrame, largest: int) -> DataFrame:
+    """The rows of each export batch together, in one part per ``FILE_ROWS`` rows of the ``largest`` batch (column ``_part``).
+
+    Tables partitioned by export then get few files, however many tasks write them.
+    """
+    part = F.pmod(F.xxhash64("order_id"), F.lit(1 + largest // FILE_ROWS)).alias("_part")
+    return rows.select("*", part).repartition("batch_id", "_part")
+
+
 def export_stream(spark: SparkSession, input_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw export rows as a stream of the files landing under ``input_path``."""
     reader = spark.readStream.schema(RAW_ORDER_SCHEMA)
@@ -48,12 +61,14 @@ def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
 def land_new_rows(batch: DataFrame, epoch: int, landing_path: str) -> DataFrame:
     """Store the rows of a micro-batch that no other epoch of the landing table holds; returns them."""
     spark = batch.sparkSession
-    rows = normalize_orders(batch).select(*RAW_ORDER_COLUMNS).distinct()
-    exports = [row[0] for row in batch.select("batch_id").distinct().collect()]
+    sizes = {row["batch_id"]: row["count"] for row in batch.groupBy("batch_id").count().collect()}
+    exports, largest = list(sizes), max(sizes.values(), default=0)
+    rows = gather_exports(normalize_orders(batch).select(*RAW_ORDER_COLUMNS), largest).distinct().drop("_part")
     landed = _landing_table(spark, landing_path).where(
         (F.col("epoch") != epoch) & (F.col("batch_id").isin(exports) | F.col("batch_id").isNull()))
-    (rows.subtract(landed.select(*RAW_ORDER_COLUMNS))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(f"{landing_path}/epoch={epoch}"))
+    if not landed.isEmpty():
+        rows = gather_exports(rows.subtract(landed.select(*RAW_ORDER_COLUMNS)), largest).drop("_part")
+    rows.write.mode("overwrite").partitionBy("batch_id").parquet(f"{landing_path}/epoch={epoch}")
     return _landing_table(spark, landing_path).where(F.col("epoch") == epoch).select(*RAW_ORDER_COLUMNS)
 
 

@@ -38,3 +38,13 @@ def test_replayed_micro_batch_changes_nothing(spark, sf_tiny, scratch):
     for epoch in (0, 1, 0, 1):
         ingest.land_new_rows(rows, epoch, f"{scratch}/landed")
     assert ingest.read_landing(spark, f"{scratch}/landed").count() == normalize_orders(rows).distinct().count()
+
+
+def test_exports_are_gathered_in_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "FILE_ROWS", 100)
+    rows = spark.range(600, numPartitions=8).selectExpr("id % 3 as batch_id", "string(id div 6) as order_id")
+    placed = ingest.gather_exports(rows, 200).withColumn("place", F.spark_partition_id())
+    for key, parts in (("batch_id", 3), ("order_id", 1)):
+        most = placed.groupBy(key).agg(F.countDistinct("_part").alias("parts")).agg(F.max("parts")).first()[0]
+        assert most <= parts
+    assert placed.groupBy("batch_id", "_part").agg(F.countDistinct("place").alias("n")).where("n > 1").isEmpty()
