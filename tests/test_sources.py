@@ -15,6 +15,7 @@ from tallyspark.plans.clean_table import clean_orders
 from tallyspark.plans.pipeline import run_weekly_job
 from tallyspark.schema import RAW_ORDER_SCHEMA
 from tallyspark.sources import exchange, sinks, tables
+from tallyspark.sources.stored import replace_stored
 
 
 def test_csv_round_trip_keeps_padding(spark, scratch):
@@ -122,3 +123,11 @@ def test_drifted_export_fails(spark, scratch):
     import pytest
     with pytest.raises(ValueError):
         tables.conform(spark.read.parquet(path), RAW_ORDER_SCHEMA)
+
+
+def test_stored_tables_are_compressed_well(spark, sf_tiny, scratch):
+    orders = tables.read_order_export(spark, sf_tiny)
+    sinks.write_parquet(orders, f"{scratch}/orders")
+    replace_stored(orders, f"{scratch}/stored")
+    for folder in ("orders", "stored/version-1"):
+        assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(f"{scratch}/{folder}").inputFiles())
