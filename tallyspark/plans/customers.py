@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import money_sum
+from tallyspark.operators.joins import join_small
 from tallyspark.operators.ranking import rank_with_running_total
 from tallyspark.plans.clean_table import clean_orders
 from tallyspark.plans.sql import over_clean
+from tallyspark.session import new_work_dir
+from tallyspark.sources.sinks import write_parquet
 
 #: Products of a basket that are paired in one piece of work.
 BASKET_BLOCK = 500
+#: Bought products whose offers are ranked in one piece of work; each has a dozen offers or more.
+BASKET_ROWS = 250_000
+#: Stands for the confidence of a product that the customer has; real ones are 1 at most.
+BOUGHT = 2.0
 
 
 def _pairs_in_baskets(bought: DataFrame) -> DataFrame:
@@ -161,25 +168,39 @@ SELECT customer_id, CAST(total_spend AS DECIMAL(22,2)) AS total_spend, spend_ran
 FROM ranked""")
 
 
+def _staged(df: DataFrame, label: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, label)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def product_recommendations(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
     """For every customer the products not bought yet that buyers of one of their products most often buy.
 
     Of a product's partners, best first, a customer with b products needs only the
     first b - 1 + ``count``: at most b - 1 of these are bought already, so the rest
     fills the list, and no later partner can rank above it.
+
+    Each product is its own partner too, with a confidence above all others: this
+    marks what a customer has bought.  Baskets are dealt out by customer once, and
+    all that is made from them stays where it is.
     """
-    bought = clean_orders(spark, source_dir).select("customer_id", "product_name").distinct()
+    bought = _staged(clean_orders(spark, source_dir).select("customer_id", "product_name").distinct(), "bought-products")
     buyers = bought.groupBy("product_name").agg(F.count("*").alias("buyers"))
     best_first = Window.partitionBy("because_of").orderBy(F.desc("confidence"), "product_name")
     partners = _pairs_in_baskets(bought).join(buyers, "product_name").select(
         F.col("product_name").alias("because_of"), F.col("other_product").alias("product_name"),
         (F.col("both_buyers") / F.col("buyers")).alias("confidence")).withColumn("place", F.row_number().over(best_first))
-    sizes = bought.groupBy("customer_id").agg((F.count("*") - 1 + count).alias("needed"))
-    owned = bought.join(sizes, "customer_id").withColumnRenamed("product_name", "because_of")
-    offers = owned.join(partners, "because_of").where("place <= needed").groupBy("customer_id", "product_name").agg(
-        F.min(F.struct((-F.col("confidence")).alias("below"), "because_of")).alias("best"))
-    ranks = Window.partitionBy("customer_id").orderBy("best.below", "product_name")
-    return (offers.join(bought, ["customer_id", "product_name"], "left_anti")
+    own = buyers.select(F.col("product_name").alias("because_of"), "product_name", F.lit(BOUGHT).alias("confidence"),
+                        F.lit(0).alias("place"))
+    partners = _staged(partners.unionByName(own), "product-partners")
+    customer = Window.partitionBy("customer_id")
+    owned = bought.where("customer_id is not null").repartition(1 + bought.count() // BASKET_ROWS, "customer_id").select(
+        "customer_id", F.col("product_name").alias("because_of"), (F.count("*").over(customer) - 1 + count).alias("needed"))
+    offers = join_small(owned, partners, "because_of", "inner").where("place <= needed").groupBy(
+        "customer_id", "product_name").agg(F.min(F.struct((-F.col("confidence")).alias("below"), "because_of")).alias("best"))
+    ranks = customer.orderBy("best.below", "product_name")
+    return (offers.where(F.col("best.below") > -BOUGHT)
             .withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= count)
             .select("customer_id", "rank", "product_name", (-F.col("best.below")).alias("confidence"), "best.because_of"))
 

@@ -39,6 +39,12 @@ def test_pairs_of_a_basket_in_many_blocks(spark, monkeypatch):
     assert len(pairs) == 20 * 19 and pairs["p0", "p1"] == pairs["p1", "p0"] == 2 and pairs["p1", "p2"] == 1
 
 
+def test_recommendations_deal_out_baskets_once(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(customers, "BASKET_ROWS", 100)
+    plan = customers.product_recommendations(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
+
+
 def test_returning_customers_rank_higher(spark, sf_small):
     rows = customers.customer_return_prediction(spark, sf_small).collect()
     ranked = sorted((r["probability"], r["returned"]) for r in rows)
