@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import order_month, order_year, parse_iso_date, weekday_name
@@ -79,15 +79,60 @@ def merge_latest(target: DataFrame, updates: DataFrame, key: str = "order_id",
     return latest_versions(target.unionByName(updates.select(*target.columns)), key, version)
 
 
-def row_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+#: Bits that mark keys in doubt; the marks take 32 MB at most, however many keys there are.
+MARK_BITS = 2 ** 28
+
+
+def _keys_in_doubt(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """Bitmaps that mark the hash of every key whose row in ``after`` has no equal in ``before``.
+
+    Only a hash of the key and one of the whole row are shuffled.  An altered row
+    goes unnoticed if its 64-bit hash stays the same: one in 10**19.
+    """
+    # A hash passes over nulls, so where they are is hashed too.
+    hashes = [_mark(key).alias("_mark"), F.xxhash64(*after.columns, *[F.col(c).isNull() for c in after.columns]).alias("_hash")]
+    # Hashes don't compress, so Spark takes them for smaller than they are and might send them all to every executor.
+    held = before.select(*hashes).hint("merge")
+    differing = after.select(*hashes).join(held, ["_mark", "_hash"], "left_anti")
+    marks = differing.groupBy(F.bitmap_bucket_number("_mark").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_mark")).alias("_marks"))
+    path = new_work_dir(after.sparkSession, "keys-in-doubt")
+    write_parquet(marks, path)
+    return after.sparkSession.read.parquet(path)
+
+
+def _mark(key: list[str]) -> Column:
+    return F.pmod(F.hash(*key).cast("long"), F.lit(MARK_BITS))
+
+
+def _marked(rows: DataFrame, key: list[str], marks: DataFrame) -> DataFrame:
+    """The rows whose key is marked."""
+    placed = rows.withColumns({"_bucket": F.bitmap_bucket_number(_mark(key)), "_bit": F.bitmap_bit_position(_mark(key))})
+    byte = F.expr("cast(conv(hex(substring(_marks, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    return (placed.join(F.broadcast(marks), "_bucket").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+                  .select(*rows.columns))
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: list[str], part: str) -> DataFrame:
     """Rows of ``after`` that ``before`` lacks or holds with other values, with ``change`` = added or changed.
 
-    ``key`` is unique in both tables; nulls are equal.
+    ``key`` is unique in both tables; nulls are equal.  ``part`` is a column of the
+    key with few values, such as the export: rows of parts that ``before`` lacks
+    are new without a look at the others.  Of the rest, only rows whose hash
+    differs, and a few that are taken for such, are compared in full.
     """
+    parts = before.select(part).distinct().withColumn("_known", F.lit(True))
+    after_parts = join_small(after, parts, part, "left")
+    new = after_parts.where(F.col("_known").isNull()).select(*after.columns, F.lit("added").alias("change"))
+    after = after_parts.where("_known").select(*after.columns)
+    marks = _keys_in_doubt(before, after, key)
+    before, after = _marked(before, key, marks), _marked(after, key, marks)
+
     old = before.select(*[F.col(c).alias(f"_key_{c}") for c in key], F.struct(*after.columns).alias("_before"))
     same_key = [F.col(c) == F.col(f"_key_{c}") for c in key]
     joined = after.join(old, same_key, "left").where(~F.struct(*after.columns).eqNullSafe(F.col("_before")))
-    return joined.select(*after.columns, F.when(F.col("_before").isNull(), "added").otherwise("changed").alias("change"))
+    return new.unionByName(joined.select(
+        *after.columns, F.when(F.col("_before").isNull(), "added").otherwise("changed").alias("change")))
 
 
 def merge_versions(history: DataFrame | None, rows: DataFrame, key: str = "order_id", batch: str = "batch_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import quality
 from tallyspark.plans.clean_table import deduplicated_orders, run_cleaning
@@ -23,9 +24,12 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, table_path: str, ch
     stores them at ``changes_path``.  Without any difference the stored table
     stays as it is.
     """
-    refreshed = run_cleaning(spark, "", raw=raw).table
+    refreshed = run_cleaning(spark, "", raw=raw, write=False).table
     stored = read_stored(spark, table_path)
-    changes = quality.row_changes(refreshed.limit(0) if stored is None else stored, refreshed, ORDER_KEY)
+    if stored is None:
+        changes = refreshed.withColumn("change", F.lit("added"))
+    else:
+        changes = quality.row_changes(stored, refreshed, ORDER_KEY, part="batch_id")
     changes = replace_stored(changes, changes_path)
     if stored is None or not changes.isEmpty() or stored.count() != refreshed.count():
         replace_stored(refreshed, table_path)

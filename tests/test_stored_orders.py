@@ -58,6 +58,22 @@ def test_refresh_publishes_differences_and_keeps_an_unchanged_table(spark, sf_ti
     assert read_stored(spark, paths[0]).inputFiles()[0].count("version-2") == 1
 
 
+def test_only_rows_in_doubt_are_compared_in_full(spark):
+    from tallyspark.operators import quality as operators
+
+    schema = "order_id string, batch_id long, city string, ship_mode string, paid double"
+    same = [(f"o{i}", 1, None, "Express", i / 2) for i in range(2000)]
+    before = spark.createDataFrame([*same, ("moved", 1, "x", None, 1.0), ("gone", 1, "x", "y", 1.0), ("a", 1, "x", "y", None)], schema)
+    after = spark.createDataFrame([*same, ("moved", 1, None, "x", 1.0), ("late", 1, "x", "y", 1.0), ("a", 1, "x", "y", 2.0),
+                                   ("a", 2, "x", "y", None)], schema)
+    key = ["order_id", "batch_id"]
+    changes = operators.row_changes(before, after, key, part="batch_id")
+    assert sorted((r["order_id"], r["batch_id"], r["change"]) for r in changes.collect()) == [
+        ("a", 1, "changed"), ("a", 2, "added"), ("late", 1, "added"), ("moved", 1, "changed")]
+    marks = operators._keys_in_doubt(before, after, key)
+    assert 4 <= operators._marked(after, key, marks).count() < 20
+
+
 def test_an_unfinished_version_is_not_read(spark, scratch):
     replace_stored(spark.range(3), f"{scratch}/table")
     (spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
