correlation_matrix: share one deviation per column between pairs

Symptom: correlation_matrix spent more CPU on its own aggregation than on any single step of the cleaning job before it.
Evidence: every pair computed its own two standard deviations, about 190 buffer fields in all, so Spark could not compile the aggregation; that stage took 28 CPU seconds on 2.8 million clean order rows.
Fix: count nulls first and restrict a deviation to the rows of its partner only where the partner has nulls; equal deviations are then computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1157 -> 911 s, shuffle 0.51 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 5.72 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5854 -> 4104 s, shuffle 3.09 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 32.42 -> 34.31 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1157 -> 923 s, shuffle 0.51 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.69 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -77,28 +77,35 @@ def moments(df: DataFrame, measures: Sequence[str], name: str = "measure") -> Da
 def correlation_matrix(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included), over rows where both are present.
 
-    One aggregation computes every pair; a constant column gives null
-    rather than a division error.
+    A deviation depends on the other column of its pair only where that one has
+    nulls, so these are counted first.  Without nulls one deviation per column
+    serves all its pairs, and the aggregation stays small enough to be compiled.
+    A constant column gives null rather than a division error.
     """
+    nulls = df.agg(*[F.count_if(F.col(m).isNull()).alias(f"_{i}") for i, m in enumerate(measures)]).first()
+
+    def beside(i: int, j: int):
+        x = F.col(measures[i]).cast("double")
+        return F.when(F.col(measures[j]).isNotNull(), x) if nulls[j] and i != j else x
+
     aggs = []
     pairs = []
-    for i, a in enumerate(measures):
-        for j, b in enumerate(measures):
-            if j < i:
-                continue
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+    for i in range(len(measures)):
+        for j in range(i, len(measures)):
             key = f"_{i}_{j}"
-            aggs += [F.covar_samp(xa, xb).alias(f"c{key}"), F.stddev_samp(xa).alias(f"sa{key}"),
-                     F.stddev_samp(xb).alias(f"sb{key}")]
+            aggs.append(F.stddev_samp(beside(i, j)).alias(f"sa{key}"))
+            if i != j:
+                aggs += [F.stddev_samp(beside(j, i)).alias(f"sb{key}"),
+                         F.covar_samp(beside(i, j), beside(j, i)).alias(f"c{key}")]
             pairs.append((i, j, key))
     stats = df.agg(*aggs)
     entries = []
     for i, j, key in pairs:
-        r = F.try_divide(F.col(f"c{key}"), F.col(f"sa{key}") * F.col(f"sb{key}"))
-        r = F.when((F.col(f"sa{key}") > 0) & (F.col(f"sb{key}") > 0), r)
         if i == j:
             r = F.when(F.col(f"sa{key}") > 0, F.lit(1.0))
+        else:
+            r = F.try_divide(F.col(f"c{key}"), F.col(f"sa{key}") * F.col(f"sb{key}"))
+            r = F.when((F.col(f"sa{key}") > 0) & (F.col(f"sb{key}") > 0), r)
         entries.append(F.struct(F.lit(measures[i]).alias("col_a"), F.lit(measures[j]).alias("col_b"), r.alias("r")))
         if i != j:
             entries.append(F.struct(F.lit(measures[j]).alias("col_a"), F.lit(measures[i]).alias("col_b"), r.alias("r")))

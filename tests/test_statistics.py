@@ -73,6 +73,25 @@ def test_constant_column_correlation_is_null(spark):
     assert got[("a", "b")] is None and got[("a", "a")] is None and got[("b", "b")] == 1.0
 
 
+def test_correlation_uses_the_rows_where_both_are_present(spark):
+    rows = [(1.0, 2.0, 4.0), (2.0, None, 1.0), (3.0, 1.0, None), (4.0, 5.0, 2.0), (None, 9.0, 8.0), (6.0, 4.0, 7.0)]
+    df = spark.createDataFrame(rows + rows[:2], "a double, b double, c double")
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in profiling.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    for i, a in enumerate("abc"):
+        for j, b in enumerate("abc"):
+            both = [(r[i], r[j]) for r in rows + rows[:2] if r[i] is not None and r[j] is not None]
+            assert got[(a, b)] == pytest.approx(np.corrcoef(*zip(*both))[0, 1]), (a, b)
+    nothing = profiling.correlation_matrix(df.limit(0), ["a", "b"]).collect()
+    assert len(nothing) == 4 and all(r["r"] is None for r in nothing)
+
+
+def test_correlation_takes_one_deviation_per_column_without_nulls(spark):
+    columns = [f"c{i}" for i in range(6)]
+    df = spark.range(20).select(*[((F.col("id") * (i + 2)) % 7).alias(c) for i, c in enumerate(columns)])
+    plan = profiling.correlation_matrix(df, columns)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_stddev_samp") == len(columns)
+
+
 def test_quantity_bins_edge_case(spark):
     df = spark.createDataFrame([(q,) for q in [1, 5, 6, 7, 8]], "quantity long")
     rows = [r["rows"] for r in dist.edge_histogram(df, "quantity", list(range(1, 8))).collect()]
