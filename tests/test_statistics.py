@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import distributions as dist
-from tallyspark.operators import inference, profiling, sampling, timeseries
+from tallyspark.operators import inference, profiling, quantiles, sampling, timeseries
 from tallyspark.operators.quantiles import exact_quantiles
 from tallyspark.plans import statistics as s
 from tallyspark.plans.clean_table import clean_orders
@@ -73,6 +73,18 @@ def test_constant_column_correlation_is_null(spark):
     assert got[("a", "b")] is None and got[("a", "a")] is None and got[("b", "b")] == 1.0
 
 
+def test_quantile_brackets_hold_their_ranks_in_one_pass(spark, monkeypatch):
+    passes = []
+    pick = quantiles._pick
+    monkeypatch.setattr(quantiles, "_pick", lambda *a, **k: passes.append(1) or pick(*a, **k))
+    sizes = {0: 20_000, 1: 23_457, 2: 31_112, 3: 38_003}
+    df = spark.range(max(sizes.values())).select(F.explode(F.array(*map(F.lit, sizes))).alias("g"), F.col("id").alias("v"))
+    df = df.where(" or ".join(f"g = {g} and v < {n}" for g, n in sizes.items()))
+    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"]).collect()}
+    assert got == {(g, p): pytest.approx(p * (n - 1)) for g, n in sizes.items() for p in (0.25, 0.5, 0.75)}
+    assert len(passes) == 1
+
+
 def test_correlation_uses_the_rows_where_both_are_present(spark):
     rows = [(1.0, 2.0, 4.0), (2.0, None, 1.0), (3.0, 1.0, None), (4.0, 5.0, 2.0), (None, 9.0, 8.0), (6.0, 4.0, 7.0)]
     df = spark.createDataFrame(rows + rows[:2], "a double, b double, c double")
