@@ -62,7 +62,8 @@ def mean_confidence_interval(df: DataFrame, value: str, level: float = 0.95) ->
     """``mean +/- t * s / sqrt(n)`` with the Student-t quantile for ``level``."""
     s = df.agg(F.count(value).alias("n"), F.try_divide(F.sum(value), F.count(value)).cast("double").alias("mean"),
                F.stddev_samp(F.col(value).cast("double")).alias("_s"))
-    n = s.first()["n"]
+    row = s.first()
+    n, s = row["n"], df.sparkSession.createDataFrame([row], s.schema)
     t = student_t_quantile(df.sparkSession, 0.5 + level / 2.0, n - 1) if n and n > 1 else float("nan")
     half = F.lit(t) * F.col("_s") / F.sqrt(F.col("n").cast("double"))
     return s.select("n", "mean", (F.col("mean") - half).alias("lower"), (F.col("mean") + half).alias("upper"))

@@ -122,6 +122,21 @@ def test_series_edge_case(spark):
     assert all(r["forecast"] == 30.0 for r in fc)
 
 
+@pytest.mark.parametrize("values", [[2.0, None, 4.0, 9.0], [3.0], [None], []])
+def test_confidence_interval_reads_its_rows_once(spark, values):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(v,) for v in values], 2).map(lambda r: seen.add(1) or r)
+    got = inference.mean_confidence_interval(spark.createDataFrame(rows, "v double"), "v").first()
+    present = [v for v in values if v is not None]
+    assert seen.value == len(values)
+    assert got["n"] == len(present) and got["mean"] == (sum(present) / len(present) if present else None)
+    if len(present) > 1:
+        half = 4.302653 * np.std(present, ddof=1) / math.sqrt(len(present))
+        assert (got["lower"], got["upper"]) == pytest.approx((got["mean"] - half, got["mean"] + half), rel=1e-5)
+    else:
+        assert got["lower"] is None and got["upper"] is None
+
+
 def test_welch_known_values(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("b", 2.0), ("b", 4.0), ("b", 6.0)],
                                "g string, v double")
